@@ -101,7 +101,7 @@ def apply_reply_commands_to(spark: SparkSession, tables: str, state: str) -> Dat
     * ``state/consumed/v=<n>``: ids of the unread messages each run read, so
       no later run applies them again (marking them as seen).
 
-    Returns the new version: subscription_id, frequency, effective, changed.
+    Returns the new version with ``effective`` added.
     """
     subs_dir, consumed_dir = f"{state}/subscriptions", f"{state}/consumed"
     last = versions.latest(spark, subs_dir)
@@ -118,13 +118,13 @@ def apply_reply_commands_to(spark: SparkSession, tables: str, state: str) -> Dat
     versions.write_version(updated, subs_dir, number)
     versions.write_version(cd.unread(messages).select("message_id"), consumed_dir, number)
     result = spark.read.schema(UPDATED_SUBSCRIPTIONS).parquet(versions.version_path(subs_dir, number))
-    return result.select("subscription_id", "frequency",
-                         effective_frequency(F.col("frequency")).alias("effective"), "changed")
+    return result.withColumn("effective", effective_frequency(F.col("frequency")))
 
 
 def apply_reply_commands(spark: SparkSession, tables: str) -> DataFrame:
     """One run of the cadence job over the landed tables, in a new state folder."""
-    return apply_reply_commands_to(spark, tables, config.run_dir(spark, "apply_reply_commands"))
+    applied = apply_reply_commands_to(spark, tables, config.run_dir(spark, "apply_reply_commands"))
+    return applied.select("subscription_id", "frequency", "effective", "changed")
 
 
 def upsert_frequencies(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:

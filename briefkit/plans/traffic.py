@@ -108,24 +108,11 @@ def comparison_text(spark: SparkSession, tables: str, as_of: date = REPORT_DATE,
     return tr.comparison_text(top, report_dates(spark, as_of, last)).select("as_of", "text")
 
 
-TREND_PROMPT = (
-    "Below is our website's traffic for the last 3 days compared with the 3 days before, "
-    "per metric: label | current | previous | percent change.\n\n"
-    "{text}\n\n"
-    "In fewer than five sentences, point out any spikes, trends or surprising drops "
-    "across pages, countries and traffic sources.")
-
-
-def trend_prompts(texts: DataFrame) -> DataFrame:
-    head, tail = TREND_PROMPT.split("{text}")
-    return texts.select("as_of", F.concat(F.lit(head), F.col("text"), F.lit(tail)).alias("prompt"))
-
-
 def summarise_trends(spark: SparkSession, tables: str, as_of: date = REPORT_DATE,
                      last: date | None = None, model: inference.Model = inference.offline_narrative_model,
                      max_tokens: int = 180) -> DataFrame:
     """Narrative per report date from the comparison text, by ``model``."""
-    prompts = trend_prompts(comparison_text(spark, tables, as_of, last))
+    prompts = tr.trend_prompts(comparison_text(spark, tables, as_of, last))
     store = config.run_dir(spark, "trend_replies")
     return inference.ask_model(prompts, model, max_tokens, store).select("as_of", "prompt", "reply", "error")
 
@@ -178,12 +165,3 @@ def load_event_shards(spark: SparkSession, tables: str, dates: list[date] | None
     shared folder, keyed by the input folder) and return the loaded rows."""
     target = target or config.job_dir(spark, "event_shards", config.input_tag(tables))
     return event_source.load_event_shards(_events(spark, tables), target, dates)
-
-
-def traffic_section(spark: SparkSession, tables: str, as_of: date = REPORT_DATE,
-                    model: inference.Model = inference.offline_narrative_model) -> DataFrame:
-    """The traffic part of a brief, one row per report date: comparison text,
-    model narrative, the two chart series, and an error banner instead when
-    the events cannot be read."""
-    from briefkit.operators import briefs
-    return briefs.traffic_section(spark, tables, as_of, as_of, model)
