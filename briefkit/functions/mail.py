@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from briefkit.functions.columns import LINE_BREAKS, strip_ws
 
@@ -61,13 +62,13 @@ def _body_text(raw: bytes | None) -> str | None:
     return _decode(msg.get_payload(decode=True), msg.get_content_charset())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def mail_from_header(raw: pd.Series) -> pd.Series:
     """The From header value, unfolded; NULL when absent."""
     return raw.map(_header_text)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def mail_body(raw: pd.Series) -> pd.Series:
     """Plain-text body: every text/plain part of a multipart message joined
     with no separator, or the single payload whatever its type; declared

@@ -42,7 +42,10 @@ PREVIOUS = "previous"
 # day as_of - 3, so that day counts in both periods.
 WINDOWS = {RECENT: (3, 0), PREVIOUS: (6, 3)}
 
-_NULL_STRING = F.lit(None).cast("string")
+
+
+def _null_string() -> Column:
+    return F.lit(None).cast("string")
 
 
 def page_title(params: Column, key: str = "page_title") -> Column:
@@ -106,12 +109,12 @@ def metric_rows(flat: DataFrame, metrics=METRICS) -> DataFrame:
     is_start = F.col("event_name") == F.lit(SESSION_START)
     rows = []
     if PAGEVIEWS in metrics:
-        rows.append(F.when(is_view, _metric_row(PAGEVIEWS, F.col("page_title"), _NULL_STRING, _NULL_STRING)))
+        rows.append(F.when(is_view, _metric_row(PAGEVIEWS, F.col("page_title"), _null_string(), _null_string())))
     if COUNTRIES in metrics:
-        rows.append(F.when(is_start, _metric_row(COUNTRIES, F.col("country"), _NULL_STRING,
+        rows.append(F.when(is_start, _metric_row(COUNTRIES, F.col("country"), _null_string(),
                                                  F.col("user_pseudo_id"))))
     if SOURCES in metrics:
-        rows.append(F.when(is_start, _metric_row(SOURCES, F.col("source"), F.col("medium"), _NULL_STRING)))
+        rows.append(F.when(is_start, _metric_row(SOURCES, F.col("source"), F.col("medium"), _null_string())))
     return flat.select("event_date", F.inline(F.array_compact(F.array(*rows))))
 
 

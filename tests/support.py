@@ -87,3 +87,8 @@ def difference(left: Counter, right: Counter, limit: int = 5) -> str:
     only_right = list((right - left).elements())[:limit]
     return json.dumps({"only_spark": [repr(r) for r in only_left],
                        "only_sql": [repr(r) for r in only_right]}, indent=1)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
