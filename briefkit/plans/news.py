@@ -12,7 +12,7 @@ from briefkit import config
 from briefkit.functions.columns import utc_date
 from briefkit.operators import articles as ops
 from briefkit.operators import digest as dg
-from briefkit.operators import inference
+from briefkit.operators import inference, relevance
 from briefkit.operators import replies as rp
 from briefkit.sources import responses as rs
 from briefkit.sources.tables import read_table
@@ -129,3 +129,8 @@ def outlet_volume(spark: SparkSession, tables: str) -> DataFrame:
 def syndicated_titles(spark: SparkSession, tables: str) -> DataFrame:
     return ops.syndicated_titles(_t(spark, tables, "articles"))
 
+
+
+def relevance_prefilter(spark: SparkSession, tables: str) -> DataFrame:
+    """Relevance score per article from a model fitted on past verdicts."""
+    return relevance.relevance_prefilter(_t(spark, tables, "articles"), _t(spark, tables, "article_replies"))
