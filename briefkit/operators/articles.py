@@ -6,11 +6,10 @@ article/term pairs):
 
 * a host is expanded into its dot-suffixes (``www.a.example`` gives
   ``www.a.example``, ``a.example``, ``example``), joined to the domains;
-* a text is split into runs of letters/digits and runs of other characters,
-  and every phrase that starts and ends on a word and spans up to as many
-  words as the longest term is joined to the terms.  A phrase cut at word
-  edges has no letter or digit right before or after it, which is exactly
-  the whole-phrase rule.
+* every phrase of a text that starts and ends on a word (a run of letters
+  or digits) and spans up to as many words as the longest term is joined
+  to the terms.  A phrase cut at word edges has no letter or digit right
+  before or after it, which is exactly the whole-phrase rule.
 
 The lookups are small, so Spark broadcasts them when their size (which it
 estimates from the files) is under the broadcast threshold and shuffles
@@ -28,7 +27,6 @@ from briefkit.functions.columns import (lit_instant, normalise_title, strip_ws,
                                         utc_date)
 
 _ALNUM = r"[\p{L}\p{N}]"
-_PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 
 TEXT_FIELDS = ("title", "description", "content")
 
@@ -87,28 +85,20 @@ def topic_terms(terms: DataFrame) -> DataFrame:
             .distinct().withColumn("words", words))
 
 
-def text_pieces(text: Column) -> Column:
-    """Lower-cased text as alternating runs of letters/digits and of other
-    characters; joined back they give the text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_PIECES), 0)
+def _phrase_pattern(words: int) -> str:
+    """Regex whose group 1 is the phrase of ``words`` words starting at each
+    word start: a lookahead capture, so overlapping phrases are all found.
+    Greedy runs make every captured phrase end at a word end."""
+    tail = f"(?:[^\\p{{L}}\\p{{N}}]+{_ALNUM}+){{{words - 1}}}" if words > 1 else ""
+    return f"(?<!{_ALNUM})(?=({_ALNUM}+{tail}))"
 
 
-def phrases(pieces: Column, max_words: int) -> Column:
-    """Every phrase of a pieces column that begins and ends on a word and
-    spans 1..max_words words, with the original characters between.
-    ``pieces`` must be a column, not an expression: the lambdas read it many
-    times per row."""
-    n = F.size(pieces)
-
-    def from_piece(i: Column) -> Column:
-        spans = F.filter(F.sequence(F.lit(1), F.lit(max_words)),
-                         lambda k: i + F.lit(2) * (k - F.lit(1)) <= n)
-        texts = F.transform(spans, lambda k: F.array_join(F.slice(pieces, i, F.lit(2) * k - F.lit(1)), ""))
-        return F.when(F.get(pieces, i - F.lit(1)).rlike(f"^{_ALNUM}"), texts).otherwise(
-            F.array().cast("array<string>"))
-
-    starts = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    return F.coalesce(F.flatten(F.transform(starts, from_piece)), F.array().cast("array<string>"))
+def phrases(text: Column, max_words: int) -> Column:
+    """Every phrase of ``text`` (lower-cased) that begins and ends on a word
+    and spans 1..max_words words, with the original characters between."""
+    lowered = F.lower(text)
+    found = [F.regexp_extract_all(lowered, F.lit(_phrase_pattern(k)), 1) for k in range(1, max_words + 1)]
+    return F.coalesce(F.concat(*found), F.array().cast("array<string>"))
 
 
 def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
@@ -118,9 +108,8 @@ def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
     longest = watched.agg(F.max("words")).first()[0]
     if not longest:
         return articles.sparkSession.createDataFrame([], "article_id long, term string")
-    split = articles.select("article_id", *[text_pieces(F.col(c)).alias(f"_{c}") for c in TEXT_FIELDS])
-    candidates = F.array_distinct(F.concat(*[phrases(F.col(f"_{c}"), longest) for c in TEXT_FIELDS]))
-    found = split.select("article_id", F.explode(candidates).alias("term"))
+    candidates = F.array_distinct(F.concat(*[phrases(F.col(c), longest) for c in TEXT_FIELDS]))
+    found = articles.select("article_id", F.explode(candidates).alias("term"))
     return found.join(watched.select("term"), "term").select("article_id", "term")
 
 

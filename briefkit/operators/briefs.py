@@ -53,18 +53,22 @@ def _ranked_list(df: DataFrame, keys: list[str], fields: list[str], name: str,
 
 def _build_traffic_section(spark: SparkSession, tables: str, first: date, last: date,
                            model: inference.Model) -> DataFrame:
+    """The comparison of every report date is computed once and stored in
+    the run folder; the rows, the text, the narrative prompt and the chart
+    series are all read from that small table."""
     events = read_table(spark, tables, "web_events")
     dates = spark.range(1).select(F.explode(calendar(first, last)).alias("as_of"))
-    top = tr.traffic_comparison(events, first, last)
+    store = config.run_dir(spark, "traffic_section")
+    compared = tr.compare_periods(tr.with_label(tr.period_metrics(events, first, last)))
+    compared.write.parquet(f"{store}/comparison")
+    compared = spark.read.schema(compared.schema).parquet(f"{store}/comparison")
+    top = tr.top_labels(compared, 5, by=("as_of", "metric"))
     metric_order = F.array_position(F.array(*[F.lit(m) for m in tr.METRICS]), F.col("metric"))
     comparison = _ranked_list(top, ["as_of"], ["metric", "rank", "label", "value_now", "value_prev", "change"],
                               "comparison", order=[metric_order, F.col("rank")])
     texts = tr.comparison_text(top, dates)
-    narrative = inference.ask_model(tr.trend_prompts(texts), model, 180, config.run_dir(spark, "trend_replies"))
-    recent = {tr.RECENT: tr.WINDOWS[tr.RECENT]}
-    charts = (tr.with_label(tr.period_metrics(events, first, last, recent, metrics=(tr.SOURCES, tr.COUNTRIES)))
-              .groupBy("as_of", "metric", "label").agg(F.sum("value").alias("value")))
-    charts = tr.top_labels(charts, 5, by=("as_of", "metric"), value="value")
+    narrative = inference.ask_model(tr.trend_prompts(texts), model, 180, f"{store}/narrative")
+    charts = tr.chart_series_from(compared)
     sources = _ranked_list(charts.where(F.col("metric") == tr.SOURCES), ["as_of"], ["label", "value"],
                            "sources_chart")
     countries = _ranked_list(charts.where(F.col("metric") == tr.COUNTRIES), ["as_of"], ["label", "value"],

@@ -49,8 +49,12 @@ def _null_string() -> Column:
 
 
 def page_title(params: Column, key: str = "page_title") -> Column:
-    """string_value of the first parameter keyed exactly ``key``, else NULL."""
-    return F.get(F.filter(params, lambda p: p["key"] == F.lit(key)), 0)["value"]["string_value"]
+    """string_value of the first parameter keyed exactly ``key``, else NULL.
+
+    Written with field extraction over the array and ``array_position``
+    rather than a lambda, so it stays inside whole-stage code generation."""
+    position = F.array_position(params["key"], F.lit(key))
+    return F.get(params["value"]["string_value"], (position - F.lit(1)).cast("int"))
 
 
 def flatten_events(events: DataFrame) -> DataFrame:
@@ -89,11 +93,22 @@ def tag_periods(events: DataFrame, as_of: date, windows: dict = WINDOWS) -> Data
     contains the event's shard date (a shared day gives two rows)."""
     lo, hi = shard_range(as_of, as_of, windows)
     flat = flatten_events(in_dates(events, lo, hi))
-    tags = []
-    for name, offsets in windows.items():
-        start, end = window_span(as_of, offsets)
-        tags.append(F.when(F.col("event_date").between(lit_date(start), lit_date(end)), F.lit(name)))
-    return flat.withColumn("period", F.explode(F.array_compact(F.array(*tags))))
+    return flat.withColumn("period", F.explode(_window_names(F.col("event_date"), as_of, windows)))
+
+
+def _window_names(day: Column, as_of: date, windows: dict) -> Column:
+    """Array of the names of the windows (of report date ``as_of``) that
+    contain ``day``, in window order; built from conditions, no lambda."""
+    names = list(windows)
+    inside = {name: day.between(*[lit_date(d) for d in window_span(as_of, windows[name])]) for name in names}
+    result = F.array().cast("array<string>")
+    for mask in range(1, 1 << len(names)):
+        chosen = [n for i, n in enumerate(names) if mask >> i & 1]
+        condition = F.lit(True)
+        for i, n in enumerate(names):
+            condition = condition & (inside[n] if mask >> i & 1 else ~inside[n])
+        result = F.when(condition, F.array(*[F.lit(n) for n in chosen])).otherwise(result)
+    return result
 
 
 def _metric_row(metric: str, k1: Column, k2: Column, user: Column) -> Column:
@@ -104,18 +119,24 @@ def _metric_row(metric: str, k1: Column, k2: Column, user: Column) -> Column:
 def metric_rows(flat: DataFrame, metrics=METRICS) -> DataFrame:
     """Per flattened event, one row per metric it feeds:
     ``(event_date, metric, k1, k2, user)``.  ``user`` is set for countries
-    only, so the other metrics collapse to plain counts."""
+    only, so the other metrics collapse to plain counts.  The rows come from
+    plain conditional arrays (no lambda), which keeps code generation."""
     is_view = F.col("event_name") == F.lit(PAGE_VIEW)
     is_start = F.col("event_name") == F.lit(SESSION_START)
-    rows = []
+    views, starts = [], []
     if PAGEVIEWS in metrics:
-        rows.append(F.when(is_view, _metric_row(PAGEVIEWS, F.col("page_title"), _null_string(), _null_string())))
+        views.append(_metric_row(PAGEVIEWS, F.col("page_title"), _null_string(), _null_string()))
     if COUNTRIES in metrics:
-        rows.append(F.when(is_start, _metric_row(COUNTRIES, F.col("country"), _null_string(),
-                                                 F.col("user_pseudo_id"))))
+        starts.append(_metric_row(COUNTRIES, F.col("country"), _null_string(), F.col("user_pseudo_id")))
     if SOURCES in metrics:
-        rows.append(F.when(is_start, _metric_row(SOURCES, F.col("source"), F.col("medium"), _null_string())))
-    return flat.select("event_date", F.inline(F.array_compact(F.array(*rows))))
+        starts.append(_metric_row(SOURCES, F.col("source"), F.col("medium"), _null_string()))
+    row_type = "array<struct<metric:string,k1:string,k2:string,user:string>>"
+    rows = F.array().cast(row_type)
+    if views:
+        rows = F.when(is_view, F.array(*views)).otherwise(rows)
+    if starts:
+        rows = F.when(is_start, F.array(*starts)).otherwise(rows)
+    return flat.select("event_date", F.inline(rows))
 
 
 def event_names(metrics=METRICS) -> list[str]:
@@ -137,25 +158,28 @@ def daily_partials(events: DataFrame, lo: date | None = None, hi: date | None =
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _reports_containing(day: Column, first: date, last: date, name: str,
-                        offsets: tuple[int, int]) -> Column:
-    """(as_of, period) for every report date in [first, last] whose window
-    ``name`` contains ``day``: as_of in [day + end, day + start]."""
+def _reports_containing(day: Column, name: str, offsets: tuple[int, int]) -> list[Column]:
+    """(as_of, period) for every report date whose window ``name`` contains
+    ``day``: as_of = day + end .. day + start, one struct per offset."""
     start, end = offsets
-    lo = F.greatest(F.date_add(day, end), lit_date(first))
-    hi = F.least(F.date_add(day, start), lit_date(last))
-    dates = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
-    return F.transform(dates, lambda a: F.struct(a.alias("as_of"), F.lit(name).alias("period")))
+    return [F.struct(F.date_add(day, o).alias("as_of"), F.lit(name).alias("period"))
+            for o in range(end, start + 1)]
 
 
 def roll_up(partials: DataFrame, first: date, last: date, windows: dict = WINDOWS) -> DataFrame:
     """Daily partials rolled up to report windows:
     ``(as_of, period, metric, k1, k2, value)`` for every report date
     first..last.  Counts add up; users are counted distinct across days."""
-    tags = F.concat(*[_reports_containing(F.col("event_date"), first, last, name, offsets)
-                      for name, offsets in windows.items()])
-    return (partials.select("metric", "k1", "k2", "user", "n", F.inline(tags))
-            .groupBy("as_of", "period", "metric", "k1", "k2")
+    if first == last:
+        names = _window_names(F.col("event_date"), first, windows)
+        tagged = partials.select("metric", "k1", "k2", "user", "n", lit_date(first).alias("as_of"),
+                                 F.explode(names).alias("period"))
+    else:
+        tags = F.array(*[tag for name, offsets in windows.items()
+                         for tag in _reports_containing(F.col("event_date"), name, offsets)])
+        tagged = (partials.select("metric", "k1", "k2", "user", "n", F.inline(tags))
+                  .where(F.col("as_of").between(lit_date(first), lit_date(last))))
+    return (tagged.groupBy("as_of", "period", "metric", "k1", "k2")
             .agg(F.sum("n").alias("rows"), F.count_distinct("user").alias("users"))
             .select("as_of", "period", "metric", "k1", "k2",
                     F.when(F.col("metric") == F.lit(COUNTRIES), F.col("users"))
@@ -188,11 +212,15 @@ def with_label(metrics: DataFrame) -> DataFrame:
 def compare_periods(labelled: DataFrame, by=("as_of",)) -> DataFrame:
     """Full comparison of the recent and previous windows per metric and
     label: a label missing from one window counts 0 there, NULL is a label,
-    and repeated labels (sources sharing a NULL label) are summed first."""
-    recent = F.when(F.col("period") == F.lit(RECENT), F.col("value")).otherwise(F.lit(0))
+    and repeated labels (sources sharing a NULL label) are summed first.
+    ``in_recent`` tells whether the label occurs in the recent window at all
+    (a country whose users are all NULL occurs with value 0)."""
+    is_recent = F.col("period") == F.lit(RECENT)
+    recent = F.when(is_recent, F.col("value")).otherwise(F.lit(0))
     previous = F.when(F.col("period") == F.lit(PREVIOUS), F.col("value")).otherwise(F.lit(0))
     return (labelled.groupBy(*by, "metric", "label")
-            .agg(F.sum(recent).alias("value_now"), F.sum(previous).alias("value_prev"))
+            .agg(F.sum(recent).alias("value_now"), F.sum(previous).alias("value_prev"),
+                 F.max(is_recent).alias("in_recent"))
             .withColumn("change", percent_change(F.col("value_now"), F.col("value_prev"))))
 
 
@@ -214,6 +242,14 @@ def traffic_comparison(events: DataFrame, first: date, last: date | None = None,
             .select("as_of", "metric", "rank", "label", "value_now", "value_prev", "change"))
 
 
+def chart_series_from(compared: DataFrame, names=(SOURCES, COUNTRIES), k: int = 5, by=("as_of",)) -> DataFrame:
+    """Chart series from a comparison: labels of the recent window only,
+    ranked by their recent value.  Saves a second pass over the events."""
+    recent = (compared.where(F.col("in_recent") & F.col("metric").isin(*names))
+              .select(*by, "metric", "label", F.col("value_now").alias("value")))
+    return top_labels(recent, k, by=(*by, "metric"), value="value").select(*by, "metric", "rank", "label", "value")
+
+
 def comparison_lines(top: DataFrame) -> DataFrame:
     """One text line per comparison row: label | now | prev | change."""
     return top.select(
