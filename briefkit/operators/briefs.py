@@ -104,29 +104,61 @@ def traffic_section(spark: SparkSession, tables: str, first: date, last: date,
             F.lit(banner).alias("error"))
 
 
+SECTION_COLUMNS = ["report_date", "news_items", "news_digest", "comparison", "comparison_text", "narrative",
+                   "sources_chart", "countries_chart", "traffic_error"]
+ADDRESS_COLUMNS = ["report_date", "subscription_id", "recipients", "effective", "subject"]
+BRIEF_COLUMNS = ["report_date", "subscription_id", "recipients", "effective", "subject", "news_items",
+                 "news_digest", "comparison", "comparison_text", "narrative", "sources_chart",
+                 "countries_chart", "traffic_error"]
+
+
+def brief_sections(news: DataFrame, traffic: DataFrame) -> DataFrame:
+    """One row per report date with the news and traffic sections."""
+    joined = news.join(traffic.withColumnRenamed("as_of", "report_date"), "report_date", "full")
+    return joined.select("report_date", F.col("items").alias("news_items"), F.col("digest").alias("news_digest"),
+                         "comparison", "comparison_text", "narrative", "sources_chart", "countries_chart",
+                         F.col("error").alias("traffic_error"))
+
+
+def addressed(due: DataFrame) -> DataFrame:
+    """The per-subscription part of a brief: recipients and subject."""
+    subject = F.concat(F.lit(SUBJECT + " "), F.date_format("report_date", "yyyy-MM-dd"))
+    return due.select("report_date", "subscription_id", "recipients", "effective", subject.alias("subject"))
+
+
+def join_sections(addresses: DataFrame, sections: DataFrame) -> DataFrame:
+    """Briefs: each addressed row with its date's sections.  The sections
+    hold one row per report date of the requested range, so they are
+    broadcast and the (large) addressed rows never shuffle."""
+    return addresses.join(F.broadcast(sections), "report_date", "left").select(*BRIEF_COLUMNS)
+
+
 def assemble_briefs(due: DataFrame, news: DataFrame, traffic: DataFrame) -> DataFrame:
     """One brief per due ``(subscription_id, report_date, effective,
     recipients)`` row, with the sections of its report date."""
-    sections = (news.join(traffic.withColumnRenamed("as_of", "report_date"), "report_date", "full"))
-    subject = F.concat(F.lit(SUBJECT + " "), F.date_format("report_date", "yyyy-MM-dd"))
-    return (due.join(F.broadcast(sections), "report_date", "left")
-            .select("report_date", "subscription_id", "recipients", "effective", subject.alias("subject"),
-                    F.col("items").alias("news_items"), F.col("digest").alias("news_digest"),
-                    "comparison", "comparison_text", "narrative", "sources_chart", "countries_chart",
-                    F.col("error").alias("traffic_error")))
+    return join_sections(addressed(due), brief_sections(news, traffic))
 
 
-def write_briefs(briefs: DataFrame, outbox: str, first: date, last: date) -> DataFrame:
-    """Store briefs (of report dates first..last) below ``outbox``
-    partitioned by report date; writing a date again replaces that date
-    only.  Returns those dates read back (partition-pruned)."""
-    (briefs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(outbox))
-    stored = briefs.sparkSession.read.parquet(outbox)
-    return (stored.where(F.col("report_date").between(F.lit(first), F.lit(last)))
-            .select(*briefs.columns))
+def _write_dates(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date").parquet(path))
 
 
-BRIEF_COLUMNS = ["report_date", "subscription_id", "recipients", "effective", "subject", "news_items",
-                 "news_digest", "comparison", "comparison_text", "narrative", "sources_chart",
-                 "countries_chart", "traffic_error"]
+def write_briefs(due: DataFrame, news: DataFrame, traffic: DataFrame, outbox: str,
+                 first: date, last: date) -> DataFrame:
+    """Store the briefs of report dates first..last in ``outbox``: the
+    sections once per date (``outbox/sections``) and the addressed rows
+    (``outbox/recipients``), both partitioned by report date, so a day's
+    digest is stored once, not once per subscriber.  Writing a date again
+    replaces that date only.  Returns the stored briefs of those dates."""
+    _write_dates(brief_sections(news, traffic), f"{outbox}/sections")
+    _write_dates(addressed(due), f"{outbox}/recipients")
+    return read_outbox(due.sparkSession, outbox, first, last)
+
+
+def read_outbox(spark: SparkSession, outbox: str, first: date, last: date) -> DataFrame:
+    """Stored briefs of report dates first..last (partition-pruned)."""
+    in_range = F.col("report_date").between(F.lit(first), F.lit(last))
+    sections = spark.read.parquet(f"{outbox}/sections").where(in_range)
+    addresses = spark.read.parquet(f"{outbox}/recipients").where(in_range)
+    return join_sections(addresses.select(*ADDRESS_COLUMNS), sections.select(*SECTION_COLUMNS))

@@ -18,6 +18,7 @@ from briefkit.functions.cadence import due_dates, effective_frequency, is_due
 from briefkit.functions.columns import MICROS_PER_DAY, lit_date, strip_ws, utc_date
 from briefkit.functions.mail import mail_body, mail_from_header, reply_command, sender_address
 
+DUE_CADENCES = ("DAILY", "WEEKLY", "FORTNIGHTLY")
 _VALID_ADDRESS = r"(?U)^[^@\s]+@[^@\s.][^@\s]*\.[^@\s]*[^@\s.]$"
 
 
@@ -101,14 +102,23 @@ def effective(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.select("subscription_id", effective_frequency(F.col("frequency")).alias("effective"))
 
 
+def due_calendar(spark, first: date, last: date) -> DataFrame:
+    """``(effective, report_date)`` for the three cadences that are ever due;
+    at most 3 x (days in the range) rows, fixed by the parameters."""
+    cadences = F.array(*[F.lit(c) for c in DUE_CADENCES])
+    return (spark.range(1).select(F.explode(cadences).alias("effective"))
+            .select("effective", F.explode(due_dates(F.col("effective"), first, last)).alias("report_date")))
+
+
 def due_subscriptions(subscriptions: DataFrame, first: date, last: date) -> DataFrame:
-    """``(subscription_id, report_date, effective)`` for each due date: a
-    per-row generator over the calendar, so the output holds only due pairs
-    and no subscription is paired with a date table."""
+    """``(subscription_id, report_date, effective)`` for each due date.  The
+    subscriptions are joined on their effective frequency to the due
+    calendar, which is small by construction and broadcast, so the output
+    holds only due pairs and the subscriptions are never shuffled."""
     eff = effective_frequency(F.col("frequency"))
+    calendar = F.broadcast(due_calendar(subscriptions.sparkSession, first, last))
     return (subscriptions.select("subscription_id", eff.alias("effective"))
-            .select("subscription_id", F.explode(due_dates(F.col("effective"), first, last)).alias("report_date"),
-                    "effective"))
+            .join(calendar, "effective").select("subscription_id", "report_date", "effective"))
 
 
 def due_counts_by_date(subscriptions: DataFrame, first: date, last: date) -> DataFrame:

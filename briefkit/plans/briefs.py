@@ -57,7 +57,11 @@ def write_briefs(spark: SparkSession, tables: str, report_date: date = REPORT_DA
                  outbox: str | None = None) -> DataFrame:
     """Assemble and store one report date's briefs in the outbox."""
     outbox = outbox or config.job_dir(spark, "outbox", config.input_tag(tables))
-    return br.write_briefs(assemble_briefs(spark, tables, report_date), outbox, report_date, report_date)
+    current = cd.apply_commands(_t(spark, tables, "messages"), _t(spark, tables, "allowed_senders"),
+                                _t(spark, tables, "subscriptions"))
+    traffic = br.traffic_section(spark, tables, report_date, report_date)
+    return br.write_briefs(_due_now(current, report_date), _news(spark, tables, report_date, report_date),
+                           traffic, outbox, report_date, report_date)
 
 
 def daily_brief_run(spark: SparkSession, tables: str, report_date: date = REPORT_DATE,
@@ -70,9 +74,8 @@ def daily_brief_run(spark: SparkSession, tables: str, report_date: date = REPORT
     outbox = outbox or f"{state}/outbox"
     current = apply_reply_commands_to(spark, tables, f"{state}/cadence")
     traffic = br.traffic_section(spark, tables, report_date, report_date, model)
-    briefs = br.assemble_briefs(_due_now(current, report_date), _news(spark, tables, report_date, report_date),
-                                traffic)
-    return br.write_briefs(briefs, outbox, report_date, report_date)
+    return br.write_briefs(_due_now(current, report_date), _news(spark, tables, report_date, report_date),
+                           traffic, outbox, report_date, report_date)
 
 
 def brief_backfill(spark: SparkSession, tables: str, first: date = BACKFILL_FIRST, last: date = REPORT_DATE,
@@ -88,8 +91,7 @@ def brief_backfill(spark: SparkSession, tables: str, first: date = BACKFILL_FIRS
     due = (history.where(F.col("due")).select("subscription_id", "report_date", "effective")
            .join(subscriptions.select("subscription_id", "recipients"), "subscription_id", "left"))
     traffic = br.traffic_section(spark, tables, first, last, model)
-    briefs = br.assemble_briefs(due, _news(spark, tables, first, last), traffic)
-    return br.write_briefs(briefs, outbox, first, last)
+    return br.write_briefs(due, _news(spark, tables, first, last), traffic, outbox, first, last)
 
 
 def traffic_section(spark: SparkSession, tables: str, report_date: date = REPORT_DATE,

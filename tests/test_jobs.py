@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from briefkit import schemas
 from briefkit.operators import inference
+from briefkit.operators.briefs import read_outbox
 from briefkit.plans import briefs as brief_plans
 from briefkit.plans import cadence as cadence_plans
 from briefkit.plans import news as news_plans
@@ -130,9 +131,10 @@ def test_outbox_rerun_replaces_only_its_date(spark, tmp_path):
     day0 = brief_plans.write_briefs(spark, folder, date(2024, 6, 29), outbox)
     n1, n0 = day1.count(), day0.count()
     again = brief_plans.write_briefs(spark, folder, date(2024, 6, 30), outbox)
-    stored = spark.read.parquet(outbox)
+    stored = read_outbox(spark, outbox, date(2024, 6, 1), date(2024, 6, 30))
     assert again.count() == n1
     assert stored.count() == n0 + n1
+    assert spark.read.parquet(f"{outbox}/sections").count() == 2
 
 
 def test_traffic_section_reports_missing_data(spark, tmp_path):
