@@ -113,11 +113,16 @@ BRIEF_COLUMNS = ["report_date", "subscription_id", "recipients", "effective", "s
 
 
 def brief_sections(news: DataFrame, traffic: DataFrame) -> DataFrame:
-    """One row per report date with the news and traffic sections."""
-    joined = news.join(traffic.withColumnRenamed("as_of", "report_date"), "report_date", "full")
-    return joined.select("report_date", F.col("items").alias("news_items"), F.col("digest").alias("news_digest"),
-                         "comparison", "comparison_text", "narrative", "sources_chart", "countries_chart",
-                         F.col("error").alias("traffic_error"))
+    """One row per report date with the news and traffic sections.  Both
+    inputs hold one row per date; they are stacked and folded per date
+    instead of joined, which also covers a date present on one side only."""
+    news_part = news.select("report_date", F.col("items").alias("news_items"),
+                            F.col("digest").alias("news_digest"))
+    traffic_part = traffic.select(F.col("as_of").alias("report_date"), "comparison", "comparison_text", "narrative",
+                                  "sources_chart", "countries_chart", F.col("error").alias("traffic_error"))
+    stacked = news_part.unionByName(traffic_part, allowMissingColumns=True)
+    return stacked.groupBy("report_date").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in SECTION_COLUMNS if c != "report_date"])
 
 
 def addressed(due: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefkit import config
-from briefkit.functions.cadence import is_due
+from briefkit.functions.cadence import calendar, is_due
 from briefkit.functions.columns import lit_date
 from briefkit.operators import briefs as br
 from briefkit.operators import cadence as cd
@@ -38,8 +38,12 @@ def _news(spark: SparkSession, tables: str, first: date, last: date) -> DataFram
 
 
 def _due_now(current: DataFrame, report_date: date) -> DataFrame:
+    """Subscriptions due on ``report_date``.  The date column comes from the
+    calendar generator rather than a literal, so the later join with the
+    sections stays an equi-join instead of being constant-folded away."""
     return (current.where(is_due(F.col("effective"), lit_date(report_date)))
-            .select("subscription_id", lit_date(report_date).alias("report_date"), "effective", "recipients"))
+            .select("subscription_id", F.explode(calendar(report_date, report_date)).alias("report_date"),
+                    "effective", "recipients"))
 
 
 def assemble_briefs(spark: SparkSession, tables: str, report_date: date = REPORT_DATE,
