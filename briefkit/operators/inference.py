@@ -23,7 +23,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from briefkit import config
 
 Model = Callable[[list, int], list]
 
@@ -73,8 +72,18 @@ def ask_model(prompts: DataFrame, model: Model, max_tokens: int, store: str,
     return prompts.sparkSession.read.schema(schema).parquet(store)
 
 
-def reply_store(prompts: DataFrame, job: str) -> str:
-    return config.run_dir(prompts.sparkSession, job)
+def summarise_articles(prompts: DataFrame, model: Model, store: str, max_tokens: int = 100) -> DataFrame:
+    """``(article_id, reply, error)`` for ``(article_id, prompt)`` rows,
+    normally after the news filters and deduplication, so that only the
+    surviving articles cost a model call."""
+    return ask_model(prompts.select("article_id", "prompt"), model, max_tokens, store).select(
+        "article_id", "reply", "error")
+
+
+def summarise_trends(prompts: DataFrame, model: Model, store: str, max_tokens: int = 180) -> DataFrame:
+    """``(as_of, prompt, reply, error)`` for ``(as_of, prompt)`` rows."""
+    return ask_model(prompts.select("as_of", "prompt"), model, max_tokens, store).select(
+        "as_of", "prompt", "reply", "error")
 
 
 def offline_summary_model(prompts: list[str], max_tokens: int) -> list[str]:

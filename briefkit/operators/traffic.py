@@ -57,6 +57,17 @@ def page_title(params: Column, key: str = "page_title") -> Column:
     return F.get(params["value"]["string_value"], (position - F.lit(1)).cast("int"))
 
 
+def extract_event_param(events: DataFrame, key: str = "page_title", name: str | None = None) -> DataFrame:
+    """Add the string value of the first parameter keyed ``key`` as a column."""
+    return events.withColumn(name or key, page_title(F.col("event_params"), key))
+
+
+def filter_events(events: DataFrame, name: str) -> DataFrame:
+    """Events of one name (for example page_view or session_start); a plain
+    comparison that reaches the Parquet reader as a pushed filter."""
+    return events.where(F.col("event_name") == F.lit(name))
+
+
 def flatten_events(events: DataFrame) -> DataFrame:
     """One flat row per event: user, country, source, medium, name, title."""
     return events.select(
@@ -301,7 +312,7 @@ def daily_metrics(partials: DataFrame) -> DataFrame:
 
 
 def top_pages_by_country(events: DataFrame, k: int = 5) -> DataFrame:
-    views = (flatten_events(events.where(F.col("event_name") == F.lit(PAGE_VIEW)))
+    views = (flatten_events(filter_events(events, PAGE_VIEW))
              .groupBy("country", "page_title").agg(F.count(F.lit(1)).alias("views")))
     order = Window.partitionBy("country").orderBy(F.col("views").desc(), F.col("page_title").asc_nulls_last())
     return (views.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(k))
@@ -371,8 +382,7 @@ def shard_lateness(events: DataFrame) -> DataFrame:
 
 def landing_pages(events: DataFrame, as_of: date, windows: dict = WINDOWS) -> DataFrame:
     start, end = window_span(as_of, windows[RECENT])
-    starts = flatten_events(in_dates(events, start, end)
-                            .where(F.col("event_name") == F.lit(SESSION_START)))
+    starts = flatten_events(filter_events(in_dates(events, start, end), SESSION_START))
     return (starts.groupBy("page_title", source_label(F.col("source"), F.col("medium")).alias("source_label"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users")))
 
@@ -381,7 +391,7 @@ def approx_visitors_by_country(events: DataFrame, as_of: date, rsd: float = 0.01
                                windows: dict = WINDOWS) -> DataFrame:
     """HyperLogLog++ estimate of distinct session-starting users per country
     and window; mergeable sketches, so cost stays flat for long ranges."""
-    tagged = tag_periods(events.where(F.col("event_name") == F.lit(SESSION_START)), as_of, windows)
+    tagged = tag_periods(filter_events(events, SESSION_START), as_of, windows)
     return (tagged.groupBy("period", "country")
             .agg(F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("visitors")))
 

@@ -72,9 +72,8 @@ def summarise_articles(spark: SparkSession, tables: str,
                        model: inference.Model = inference.offline_summary_model,
                        max_tokens: int = 100) -> DataFrame:
     """Model reply per article prompt, stored as received (see inference)."""
-    prompts = ops.article_prompts(_t(spark, tables, "articles")).select("article_id", "prompt")
-    store = config.run_dir(spark, "article_summaries")
-    return inference.ask_model(prompts, model, max_tokens, store).select("article_id", "reply", "error")
+    prompts = ops.article_prompts(_t(spark, tables, "articles"))
+    return inference.summarise_articles(prompts, model, config.run_dir(spark, "article_summaries"), max_tokens)
 
 
 def latest_replies(spark: SparkSession, tables: str) -> DataFrame:

@@ -113,8 +113,7 @@ def summarise_trends(spark: SparkSession, tables: str, as_of: date = REPORT_DATE
                      max_tokens: int = 180) -> DataFrame:
     """Narrative per report date from the comparison text, by ``model``."""
     prompts = tr.trend_prompts(comparison_text(spark, tables, as_of, last))
-    store = config.run_dir(spark, "trend_replies")
-    return inference.ask_model(prompts, model, max_tokens, store).select("as_of", "prompt", "reply", "error")
+    return inference.summarise_trends(prompts, model, config.run_dir(spark, "trend_replies"), max_tokens)
 
 
 def daily_traffic_metrics(spark: SparkSession, tables: str) -> DataFrame:
