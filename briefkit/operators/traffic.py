@@ -26,7 +26,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from briefkit.functions.columns import lit_date, percent_change, source_label, utc_date
+from briefkit.functions.columns import lit_date, percent_change, source_label, url_host, utc_date
 
 PAGE_VIEW = "page_view"
 SESSION_START = "session_start"
@@ -57,6 +57,12 @@ def page_title(params: Column, key: str = "page_title") -> Column:
     return F.get(params["value"]["string_value"], (position - F.lit(1)).cast("int"))
 
 
+def int_param(params: Column, key: str) -> Column:
+    """int_value of the first parameter keyed exactly ``key``, else NULL."""
+    position = F.array_position(params["key"], F.lit(key))
+    return F.get(params["value"]["int_value"], (position - F.lit(1)).cast("int"))
+
+
 def extract_event_param(events: DataFrame, key: str = "page_title", name: str | None = None) -> DataFrame:
     """Add the string value of the first parameter keyed ``key`` as a column."""
     return events.withColumn(name or key, page_title(F.col("event_params"), key))
@@ -416,3 +422,38 @@ TREND_PROMPT = (
 def trend_prompts(texts: DataFrame) -> DataFrame:
     head, tail = TREND_PROMPT.split("{text}")
     return texts.select("as_of", F.concat(F.lit(head), F.col("text"), F.lit(tail)).alias("prompt"))
+
+
+def page_engagement(events: DataFrame, as_of: date, windows: dict = WINDOWS) -> DataFrame:
+    """Per window and page title: user_engagement rows, distinct engaged
+    users, summed engagement time in seconds (first engagement_time_msec
+    parameter), scroll rows and scroll rows reaching 90 %."""
+    scoped = events.where(F.col("event_name").isin("user_engagement", "scroll"))
+    lo, hi = shard_range(as_of, as_of, windows)
+    rows = in_dates(scoped, lo, hi).select(
+        "event_date", "event_name", "user_pseudo_id",
+        page_title(F.col("event_params")).alias("page_title"),
+        int_param(F.col("event_params"), "engagement_time_msec").alias("msec"),
+        int_param(F.col("event_params"), "percent_scrolled").alias("scrolled"))
+    rows = rows.withColumn("period", F.explode(_window_names(F.col("event_date"), as_of, windows)))
+    engaged = F.col("event_name") == F.lit("user_engagement")
+    scroll = F.col("event_name") == F.lit("scroll")
+    return (rows.groupBy("period", "page_title")
+            .agg(F.count(F.when(engaged, F.lit(1))).alias("engagements"),
+                 F.count_distinct(F.when(engaged, F.col("user_pseudo_id"))).alias("engaged_users"),
+                 (F.coalesce(F.sum(F.when(engaged, F.col("msec"))), F.lit(0)) / F.lit(1000.0))
+                 .alias("engagement_seconds"),
+                 F.count(F.when(scroll, F.lit(1))).alias("scrolls"),
+                 F.count(F.when(scroll & (F.col("scrolled") >= 90), F.lit(1))).alias("deep_scrolls")))
+
+
+def outbound_clicks(events: DataFrame, as_of: date, windows: dict = WINDOWS) -> DataFrame:
+    """Per window and linked host (lower-cased host of the first link_url
+    parameter of click events): clicks and distinct clicking users."""
+    lo, hi = shard_range(as_of, as_of, windows)
+    clicks = in_dates(filter_events(events, "click"), lo, hi).select(
+        "event_date", "user_pseudo_id",
+        url_host(page_title(F.col("event_params"), "link_url")).alias("host"))
+    tagged = clicks.withColumn("period", F.explode(_window_names(F.col("event_date"), as_of, windows)))
+    return (tagged.groupBy("period", "host")
+            .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_pseudo_id").alias("users")))

@@ -164,3 +164,14 @@ def load_event_shards(spark: SparkSession, tables: str, dates: list[date] | None
     shared folder, keyed by the input folder) and return the loaded rows."""
     target = target or config.job_dir(spark, "event_shards", config.input_tag(tables))
     return event_source.load_event_shards(_events(spark, tables), target, dates)
+
+
+def page_engagement(spark: SparkSession, tables: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Engagement time and scroll depth per page title and window."""
+    return tr.page_engagement(_events(spark, tables), as_of)
+
+
+def outbound_clicks(spark: SparkSession, tables: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Click-throughs per linked host and window: which outlets and sites
+    visitors leave for."""
+    return tr.outbound_clicks(_events(spark, tables), as_of)
