@@ -9,7 +9,7 @@ from briefkit.operators import relevance as rv
 from briefkit.sources.tables import read_table
 from tests.support import tables_dir
 
-WORDS = ["archive", "harbour", "market", "weather", "football", "council", "museum", "river", "school", "bridge"]
+WORDS = ["archive", "harbour", "market", "weather", "football", "council", "library", "river", "school", "bridge"]
 
 
 def synthetic(spark, n=400):
