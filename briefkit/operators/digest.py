@@ -12,6 +12,9 @@ from briefkit.operators import articles as ops
 from briefkit.operators.replies import latest_replies
 
 NO_NEWS = "No relevant news articles today."
+# The article fields a digest needs; narrowing to them early keeps the other
+# columns out of the scan and out of every shuffle.
+DIGEST_FIELDS = ("article_id", "title", "url", "published_at")
 
 
 def digest_item(title: Column, summary: Column, url: Column) -> Column:
@@ -61,7 +64,7 @@ def news_digest(articles: DataFrame, terms: DataFrame, domains: DataFrame, repli
     """One row ``(items, digest)``: newest ``limit`` candidates, then one
     per URL key, then those with a relevant reply, newest first."""
     candidates = news_candidates(articles, terms, domains, as_of_ts - timedelta(hours=hours), as_of_ts,
-                                 language)
+                                 language).select(*DIGEST_FIELDS)
     kept = ops.dedup_articles(ops.newest_articles(candidates, limit).drop("rank"))
     return assemble(relevant_items(kept, replies))
 
@@ -88,7 +91,7 @@ def news_digest_by_day(articles: DataFrame, terms: DataFrame, domains: DataFrame
     it, and the rest runs per report date in one plan."""
     start = datetime.combine(first, at, tzinfo=timezone.utc) - timedelta(hours=hours)
     end = datetime.combine(last, at, tzinfo=timezone.utc)
-    candidates = news_candidates(articles, terms, domains, start, end, language)
+    candidates = news_candidates(articles, terms, domains, start, end, language).select(*DIGEST_FIELDS)
     tagged = candidates.withColumn("report_date", F.explode(
         report_dates_of(F.col("published_at"), first, last, at, hours)))
     top = ops.newest_articles(tagged, limit, by=("report_date",)).drop("rank")
