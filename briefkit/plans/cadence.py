@@ -129,8 +129,8 @@ def apply_reply_commands(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_frequencies(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
     """Subscriptions with the latest unread authorised commands applied,
-    written as a new version in ``state`` (stable per input folder, so a
-    rerun with the same messages writes an identical next version)."""
+    written as the next version in ``state`` (a new run folder unless one
+    is given); a rerun with the same messages writes an identical version."""
     state = state or config.run_dir(spark, "upsert_frequencies")
     messages, allowed = _t(spark, tables, "messages"), _t(spark, tables, "allowed_senders")
     updated = cd.upsert_frequencies(_t(spark, tables, "subscriptions"), cd.latest_commands(messages, allowed))
