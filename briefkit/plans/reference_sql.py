@@ -11,10 +11,19 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent / "sql"
 
+# Streaming jobs whose final result is, by definition, that of a batch job.
+SAME_RESULT = {
+    "stream_traffic_metrics": "daily_traffic_metrics",
+    "stream_scan_articles": "scan_articles",
+    "stream_article_dedup": "dedup_articles",
+}
+
 
 def query(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return (_HERE / f"{SAME_RESULT.get(name, name)}.sql").read_text(encoding="utf-8")
 
 
 def all_queries() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
+    found = {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
+    found.update({name: found[batch] for name, batch in SAME_RESULT.items()})
+    return found

@@ -3,6 +3,8 @@
 import pytest
 
 from briefkit.plans import briefs, cadence, news, reference_sql, traffic
+from briefkit.streaming import articles as article_streams
+from briefkit.streaming import traffic as traffic_streams
 from tests.support import difference, duckdb_rows, spark_rows, tables_dir
 
 JOBS = {}
@@ -10,6 +12,9 @@ for module in (traffic, news, cadence, briefs):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 JOBS["effective_frequency"] = cadence.effective_frequency_of
+JOBS["stream_traffic_metrics"] = traffic_streams.stream_traffic_metrics
+JOBS["stream_scan_articles"] = article_streams.stream_scan_articles
+JOBS["stream_article_dedup"] = article_streams.stream_article_dedup
 
 NAMES = sorted(reference_sql.all_queries())
 
