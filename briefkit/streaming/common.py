@@ -33,6 +33,22 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch={batch_id}"
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the finished ``batch=<id>`` folders below ``folder``, ascending."""
+    if not versions.exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
+            if versions.finished(spark, status.getPath().toString()):
+                found.append(int(name[6:]))
+    return sorted(found)
+
+
 def write_once(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` unless an earlier attempt finished it."""
     if versions.finished(df.sparkSession, path):

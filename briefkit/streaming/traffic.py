@@ -6,6 +6,12 @@ stored under its batch id.  The result is the roll-up of all stored
 partials, so late rows for an old shard date update that date, nothing is
 dropped, and a replayed batch replaces only its own partials.  Partials are
 far smaller than the events, and the roll-up is one aggregation over them.
+
+So that a long-running stream does not re-read every batch folder, the
+partials are compacted once enough batches have gathered: the merged
+partials up to batch B are written as ``out/compacted/v=B``, and readers
+take that version plus the batches after B.  Nothing is deleted; folders
+already merged are simply no longer read.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from pyspark.sql import types as T
 from briefkit import config, schemas
 from briefkit.operators import traffic as tr
 from briefkit.sources import versions
-from briefkit.streaming.common import batch_folder, landed_stream, read_batches, run_to_end, write_once
+from briefkit.streaming.common import batch_folder, batch_ids, landed_stream, run_to_end, write_once
 
 PARTIALS = T.StructType([
     T.StructField("event_date", T.DateType()), T.StructField("metric", T.StringType()),
@@ -35,7 +41,32 @@ def daily_metrics_from_partials(partials: DataFrame) -> DataFrame:
                     .otherwise(F.col("rows")).cast("long").alias("value")))
 
 
-def run_traffic_metrics(events: DataFrame, out: str, checkpoint: str) -> DataFrame:
+COMPACT_AFTER = 16
+
+
+def current_partials(spark: SparkSession, out: str) -> tuple[DataFrame, list[int]]:
+    """All partials so far: the latest compacted version and the batches
+    after it.  Also returns the ids of those uncompacted batches."""
+    compacted_dir, partial_dir = f"{out}/compacted", f"{out}/partials"
+    upto = versions.latest(spark, compacted_dir)
+    pending = [b for b in batch_ids(spark, partial_dir) if upto is None or b > upto]
+    paths = ([versions.version_path(compacted_dir, upto)] if upto is not None else []) + \
+        [batch_folder(partial_dir, b) for b in pending]
+    if not paths:
+        return spark.createDataFrame([], PARTIALS), pending
+    return spark.read.schema(PARTIALS).parquet(*paths).select(*PARTIALS.fieldNames()), pending
+
+
+def compact(partials: DataFrame, out: str, upto: int) -> None:
+    """Merge partials (counts summed, one row per user and day for the
+    countries metric) into ``out/compacted/v=<upto>``."""
+    merged = (partials.groupBy("event_date", "metric", "k1", "k2", "user")
+              .agg(F.sum("n").alias("n")).select(*PARTIALS.fieldNames()))
+    versions.write_version(merged, f"{out}/compacted", upto)
+
+
+def run_traffic_metrics(events: DataFrame, out: str, checkpoint: str,
+                        compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Consume every available event file, then return the current daily
     metrics, also written as a new version of ``out/result``."""
     spark = events.sparkSession
@@ -47,7 +78,11 @@ def run_traffic_metrics(events: DataFrame, out: str, checkpoint: str) -> DataFra
     query = (events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
-    result = daily_metrics_from_partials(read_batches(spark, partial_dir, PARTIALS))
+    partials, pending = current_partials(spark, out)
+    if len(pending) >= compact_after:
+        compact(partials, out, pending[-1])
+        partials, pending = current_partials(spark, out)
+    result = daily_metrics_from_partials(partials)
     folder = f"{out}/result"
     number = (versions.latest(spark, folder) or 0) + 1
     versions.write_version(result, folder, number)

@@ -86,6 +86,21 @@ def test_stream_traffic_metrics_resumes_without_loss(spark, tmp_path):
     assert spark_rows(result) == spark_rows(traffic_plans.daily_traffic_metrics(spark, tables_dir("sf0.001")))
 
 
+def test_stream_traffic_metrics_compacts_partials(spark, tmp_path):
+    inbox, rest = land_in_two_steps(tmp_path, "web_events", pieces=6)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    traffic_streams.run_traffic_metrics(landed_stream(spark, inbox, schemas.WEB_EVENTS, files_per_batch=1),
+                                        out, ckpt, compact_after=2)
+    for path in rest:
+        shutil.copy(path, inbox)
+    result = traffic_streams.run_traffic_metrics(landed_stream(spark, inbox, schemas.WEB_EVENTS, files_per_batch=1),
+                                                 out, ckpt, compact_after=2)
+    assert os.path.isdir(os.path.join(out, "compacted"))
+    _, pending = traffic_streams.current_partials(spark, out)
+    assert pending == []
+    assert spark_rows(result) == spark_rows(traffic_plans.daily_traffic_metrics(spark, tables_dir("sf0.001")))
+
+
 def test_stream_article_dedup_and_scan(spark, tmp_path):
     inbox, rest = land_in_two_steps(tmp_path, "articles")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
