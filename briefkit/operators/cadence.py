@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briefkit.functions.cadence import due_dates, effective_frequency, is_due
@@ -170,19 +170,25 @@ def frequency_history(messages: DataFrame, allowed: DataFrame, subscriptions: Da
     """Replay of the daily runs first..last: per subscription and date, the
     frequency in force after that day's run and whether a report was due.
     Within a run the highest message_id wins; a later run's command replaces
-    an earlier one.  The window per subscription spans the calendar only."""
+    an earlier one.
+
+    Each subscription's runs with a command (at most one per calendar day)
+    are gathered into one sorted array and joined to the subscription; the
+    calendar rows are then generated from that row.  Only subscriptions and
+    their commands are shuffled, never the subscription-by-day rows."""
     commands = authorised_commands(messages, allowed).withColumn(
         "report_date", run_date(F.col("received_at"), first, run_at))
     per_run = (commands.where(F.col("report_date") <= lit_date(last))
                .groupBy("subscription_id", "report_date")
                .agg(F.max_by("command", "message_id").alias("command")))
-    days = subscriptions.select("subscription_id", "frequency",
-                                F.explode(F.sequence(lit_date(first), lit_date(last))).alias("report_date"))
-    so_far = Window.partitionBy("subscription_id").orderBy("report_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    history = (days.join(per_run, ["subscription_id", "report_date"], "left")
-               .withColumn("frequency", F.coalesce(F.last("command", ignorenulls=True).over(so_far),
-                                                   F.col("frequency"))))
+    runs = (per_run.groupBy("subscription_id")
+            .agg(F.array_sort(F.collect_list(F.struct("report_date", "command"))).alias("runs")))
+    days = (subscriptions.select("subscription_id", "frequency").join(runs, "subscription_id", "left")
+            .select("subscription_id", "frequency", "runs",
+                    F.explode(F.sequence(lit_date(first), lit_date(last))).alias("report_date")))
+    applied = F.filter(F.col("runs"), lambda r: r["report_date"] <= F.col("report_date"))
+    latest = F.try_element_at(applied, F.lit(-1))["command"]
+    history = days.withColumn("frequency", F.coalesce(latest, F.col("frequency")))
     eff = effective_frequency(F.col("frequency"))
     return history.select("subscription_id", "report_date", "frequency", eff.alias("effective"),
                           is_due(eff, F.col("report_date")).alias("due"))
