@@ -122,3 +122,48 @@ def test_recipient_addresses(spark):
                                    "daily", datetime(2024, 1, 1))], schemas.SUBSCRIPTIONS)
     got = {r["address"]: r["valid"] for r in cd.recipient_addresses(subs).collect()}
     assert got == {"a@example.org": True, "bad@": False, "x@y": False, "c@.d": False, "e@f.g": True}
+
+
+def test_frequency_history_matches_a_daily_replay(spark):
+    """Made-up replies around the 08:00 run, replayed day by day in Python."""
+    allowed = spark.createDataFrame([("owner@example.org", datetime(2023, 1, 1))], schemas.ALLOWED_SENDERS)
+    first, last = date(2024, 5, 1), date(2024, 5, 20)
+    plan = [  # message_id, subscription, received_at, sender, body
+        (1, 1, datetime(2024, 4, 20, 9, 0), "owner@example.org", b"weekly"),        # before the first run
+        (2, 1, datetime(2024, 5, 3, 7, 59, 59), "owner@example.org", b"daily"),     # run of May 3
+        (3, 1, datetime(2024, 5, 3, 8, 0, 0), "owner@example.org", b"fortnightly"),  # run of May 4
+        (5, 1, datetime(2024, 5, 3, 9, 0, 0), "owner@example.org", b"daily"),        # same run, higher id
+        (4, 2, datetime(2024, 5, 10, 1, 0), "owner@example.org", b"Weekly"),
+        (6, 2, datetime(2024, 5, 10, 2, 0), "x@example.net", b"daily"),             # not allowed
+        (7, 2, datetime(2024, 5, 25, 1, 0), "owner@example.org", b"daily"),          # after the last run
+    ]
+    rows = [(mid, sub, ts.replace(tzinfo=timezone.utc), True, mail(sender, PLAIN, body))
+            for mid, sub, ts, sender, body in plan]
+    msgs = spark.createDataFrame(rows, schemas.MESSAGES)
+    subs = spark.createDataFrame([(1, ["a@example.org"], None, datetime(2024, 1, 1)),
+                                  (2, None, " monthly ", datetime(2024, 1, 1)),
+                                  (3, None, "weekly", datetime(2024, 1, 1))], schemas.SUBSCRIPTIONS)
+    got = {(r["subscription_id"], r["report_date"]): (r["frequency"], r["due"])
+           for r in cd.frequency_history(msgs, allowed, subs, first, last).collect()}
+
+    def due(freq, day):
+        eff = (freq or "DAILY").strip().upper()
+        monday = day.weekday() == 0
+        return {"DAILY": True, "WEEKLY": monday,
+                "FORTNIGHTLY": monday and ((day - date(2024, 5, 6)).days // 7) % 2 == 0}.get(eff, False)
+
+    expected = {}
+    state = {1: None, 2: " monthly ", 3: "weekly"}
+    previous_run = None
+    day = first
+    while day <= last:
+        run = datetime.combine(day, datetime.min.time()).replace(hour=8)
+        applied = [m for m in plan if m[3] == "owner@example.org" and m[2] < run
+                   and (previous_run is None or m[2] >= previous_run)]
+        for sub in {m[1] for m in applied}:
+            state[sub] = max((m for m in applied if m[1] == sub), key=lambda m: m[0])[4].decode().strip().upper()
+        for sub, freq in state.items():
+            expected[(sub, day)] = (freq, due(freq, day))
+        previous_run = run
+        day = date.fromordinal(day.toordinal() + 1)
+    assert got == expected
