@@ -9,7 +9,9 @@ article/term pairs):
 * every phrase of a text that starts and ends on a word (a run of letters
   or digits) and spans up to as many words as the longest term is joined
   to the terms.  A phrase cut at word edges has no letter or digit right
-  before or after it, which is exactly the whole-phrase rule.
+  before or after it, which is exactly the whole-phrase rule.  Terms that
+  begin or end with another character (such as 'c++') are matched against
+  spans of their own length with the same boundary rule.
 
 The lookups are small, so Spark broadcasts them when their size (which it
 estimates from the files) is under the broadcast threshold and shuffles
@@ -78,11 +80,14 @@ def filter_domains(articles: DataFrame, domains: DataFrame) -> DataFrame:
 
 def topic_terms(terms: DataFrame) -> DataFrame:
     """Watched terms, trimmed and lower-cased, blank ones dropped, with the
-    number of words (letter/digit runs) of each."""
+    number of words (letter/digit runs) of each, its length, and whether it
+    starts and ends with a letter or digit (``regular``)."""
     term = F.lower(strip_ws(F.col("term")))
     words = F.size(F.regexp_extract_all(term, F.lit(rf"{_ALNUM}+"), 0))
+    regular = F.col("term").rlike(rf"(?s)^{_ALNUM}(.*{_ALNUM})?$")
     return (terms.select(term.alias("term")).where(F.col("term") != F.lit(""))
-            .distinct().withColumn("words", words))
+            .distinct().withColumn("words", words).withColumn("length", F.length("term"))
+            .withColumn("regular", regular))
 
 
 def _phrase_pattern(words: int) -> str:
@@ -101,14 +106,37 @@ def phrases(text: Column, max_words: int) -> Column:
     return F.coalesce(F.concat(*found), F.array().cast("array<string>"))
 
 
+def _span_pattern(length: int) -> str:
+    """Regex whose group 1 is every ``length``-character span with no letter
+    or digit right before or after it, for terms that begin or end with
+    another character (such as 'c++')."""
+    return f"(?s)(?<!{_ALNUM})(?=(.{{{length}}})(?!{_ALNUM}))"
+
+
+def term_candidates(text: Column, max_words: int, span_lengths: list[int]) -> Column:
+    """Every piece of ``text`` (lower-cased) that a watched term could equal
+    as a whole phrase: word-bounded phrases up to ``max_words`` words, plus
+    bounded spans of the lengths of the irregular terms."""
+    lowered = F.lower(text)
+    found = [phrases(text, max_words)] if max_words else []
+    found += [F.regexp_extract_all(lowered, F.lit(_span_pattern(n)), 1) for n in span_lengths]
+    return F.coalesce(F.concat(*found), F.array().cast("array<string>"))
+
+
 def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
     """``(article_id, term)`` for every watched term found as a whole phrase
-    in the title, description or content (each field on its own)."""
+    in the title, description or content (each field on its own).  The shape
+    of the candidates depends on the terms, so the (small, bounded) terms
+    table is summarised once: the longest regular term in words and the
+    lengths of the irregular ones."""
     watched = topic_terms(terms)
-    longest = watched.agg(F.max("words")).first()[0]
-    if not longest:
+    shape = watched.agg(
+        F.max(F.when(F.col("regular"), F.col("words"))).alias("words"),
+        F.array_sort(F.collect_set(F.when(~F.col("regular"), F.col("length")))).alias("spans")).first()
+    longest, spans = shape["words"] or 0, list(shape["spans"] or [])
+    if not longest and not spans:
         return articles.sparkSession.createDataFrame([], "article_id long, term string")
-    candidates = F.array_distinct(F.concat(*[phrases(F.col(c), longest) for c in TEXT_FIELDS]))
+    candidates = F.array_distinct(F.concat(*[term_candidates(F.col(c), longest, spans) for c in TEXT_FIELDS]))
     found = articles.select("article_id", F.explode(candidates).alias("term"))
     return found.join(watched.select("term"), "term").select("article_id", "term")
 

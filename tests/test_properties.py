@@ -42,9 +42,10 @@ def test_reply_command_matches_python_rules(spark):
 
 
 WORDS = ["oral", "history", "Oral", "HISTORY", "moral", "histories", "family", "memory", "café", "Straße",
-         "x1", "2024", "ōral", "archive", "grant"]
+         "x1", "2024", "ōral", "archive", "grant", "C++", "c", "#heritage", "heritage", "(oral)", "--"]
 SEPARATORS = [" ", "  ", ", ", "-", "'", " ", "(", ")", ".", "_", "\n"]
-TERMS = ["oral history", "family memory", "archive grant", "café", "2024", "straße"]
+TERMS = ["oral history", "family memory", "archive grant", "café", "2024", "straße", "c++", "(oral)", "--",
+         "#heritage", "x1."]
 
 
 def python_terms(text):
@@ -53,11 +54,14 @@ def python_terms(text):
     low = text.lower()
     found = set()
     for term in TERMS:
-        for m in re.finditer(re.escape(term), low):
-            before = low[m.start() - 1] if m.start() > 0 else ""
-            after = low[m.end()] if m.end() < len(low) else ""
+        start = low.find(term)
+        while start >= 0:  # every occurrence, overlapping ones included
+            end = start + len(term)
+            before = low[start - 1] if start > 0 else ""
+            after = low[end] if end < len(low) else ""
             if not before.isalnum() and not after.isalnum():
                 found.add(term)
+            start = low.find(term, start + 1)
     return found
 
 
