@@ -8,15 +8,18 @@ Three metrics are reported per label:
   ``source / medium``.
 
 Plan shape.  Every report reads the events once: the scan is restricted to
-the shard dates it needs (partition or row-group pruning), each event becomes
-at most two metric rows, and a first aggregation collapses them per shard
-date into ``(event_date, metric, k1, k2, user) -> n`` where ``user`` is kept
-for the countries metric only.  That partial table is small and additive for
-counts and exact for distinct users, so one code path rolls it up to a single
-report date, to a backfill of many report dates, or to per-day totals, and
-the shuffle that follows carries partial rows, not events.  A user that
-produces a large share of the events (a crawler) collapses to one partial row
-per day and country before any shuffle.
+the shard dates it needs (partition or row-group pruning) and to the nested
+fields it uses, and each event becomes at most two metric rows
+``(event_date, metric, k1, k2, user)`` where ``user`` is kept for the
+countries metric only.  A report for one date tags those rows with its
+windows and aggregates them; the map-side partial aggregate collapses them
+before the shuffle.  Backfills and per-day tables first reduce them to daily
+partials ``-> n``, which are small, additive for counts and exact for
+distinct users, and roll those up into every report date's windows, so the
+events are read once for all dates.  A user that produces a large share of
+the events (a crawler) collapses to one partial row per day and country
+before any shuffle.  The expressions avoid lambdas where they can, so they
+stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
