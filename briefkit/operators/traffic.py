@@ -46,7 +46,6 @@ PREVIOUS = "previous"
 WINDOWS = {RECENT: (3, 0), PREVIOUS: (6, 3)}
 
 
-
 def _null_string() -> Column:
     return F.lit(None).cast("string")
 
