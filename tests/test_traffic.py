@@ -139,3 +139,16 @@ def test_order_metrics_positions_are_dense(spark):
     df = plans.order_metrics(spark, tables_dir("sf0.001"))
     positions = sorted(r["position"] for r in df.collect())
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_scan_of_loaded_shards_prunes_date_folders(spark, tmp_path):
+    from briefkit.sources import events as event_source
+    folder, target = tables_dir("sf0.001"), str(tmp_path / "web_events.parquet")
+    plans.load_event_shards(spark, folder, target=target)
+    scanned = event_source.scan_events(spark, target, date(2024, 6, 24), date(2024, 6, 30))
+    plan = plan_text(scanned)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2024-06-24" in plan
+    direct = plans.scan_events(spark, folder)
+    assert sorted(map(tuple, scanned.select("event_date", "event_name", "user_pseudo_id").collect()),
+                  key=repr) == sorted(map(tuple, direct.select("event_date", "event_name",
+                                                                 "user_pseudo_id").collect()), key=repr)
