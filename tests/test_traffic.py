@@ -152,3 +152,5 @@ def test_scan_of_loaded_shards_prunes_date_folders(spark, tmp_path):
     assert sorted(map(tuple, scanned.select("event_date", "event_name", "user_pseudo_id").collect()),
                   key=repr) == sorted(map(tuple, direct.select("event_date", "event_name",
                                                                  "user_pseudo_id").collect()), key=repr)
+    # The loaded table sits where the jobs look for web_events, so they read it unchanged.
+    assert rows(plans.traffic_comparison(spark, str(tmp_path))) == rows(plans.traffic_comparison(spark, folder))
