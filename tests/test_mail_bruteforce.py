@@ -108,3 +108,38 @@ def test_command_activity(spark, case):
     got = {(r["day"], r["command"]): (r["allowed"], r["ignored"], r["unseen"])
            for r in cadence.command_activity(spark, folder).collect()}
     assert got == {k: (c["allowed"], c["ignored"], c["unseen"]) for k, c in counts.items()}
+
+
+def test_decoded_bodies_and_unread_sequence(spark, case):
+    folder, rows = case
+    bodies = {r["message_id"]: r["body"] for r in cadence.decode_messages(spark, folder).collect()}
+    assert bodies == {r["message_id"]: body_of(r["raw"]) for r in rows}
+    unseen = sorted(r["message_id"] for r in rows if not r["seen"])
+    got = {r["message_id"]: r["sequence"] for r in cadence.scan_unread_messages(spark, folder).collect()}
+    assert got == {mid: i + 1 for i, mid in enumerate(unseen)}
+
+
+def effective_of(frequency):
+    return "DAILY" if frequency is None else frequency.strip().upper()
+
+
+def test_applied_frequencies_and_due_recipients(spark, case):
+    folder, rows = case
+    best = {}
+    for r in rows:
+        if not r["seen"] and r["allowed"] and r["command"] and r["subscription_id"] is not None:
+            if r["subscription_id"] not in best or r["message_id"] > best[r["subscription_id"]][1]:
+                best[r["subscription_id"]] = (r["command"], r["message_id"])
+    subs = {s["subscription_id"]: s for s in pq.read_table(os.path.join(folder, "subscriptions.parquet")).to_pylist()}
+    want = {}
+    for sid in set(subs) | set(best):
+        stored = subs[sid]["frequency"] if sid in subs else None
+        frequency = best[sid][0] if sid in best else stored
+        want[sid] = (frequency, effective_of(frequency), sid in best)
+    got = {r["subscription_id"]: (r["frequency"], r["effective"], r["changed"])
+           for r in cadence.apply_reply_commands(spark, folder).collect()}
+    assert got == want
+    # 2024-06-30 is a Sunday: only daily subscriptions are due.
+    due = {r["subscription_id"]: r["recipients"] for r in cadence.due_recipients(spark, folder).collect()}
+    assert due == {sid: (subs[sid]["recipients"] if sid in subs else None)
+                   for sid, (_, eff, _) in want.items() if eff == "DAILY"}
