@@ -162,3 +162,27 @@ def test_traffic_section_has_narrative_and_charts(spark):
     row = brief_plans.traffic_section(spark, tables_dir("sf0.001")).first()
     assert row["error"] is None and row["narrative"].startswith("Summary ")
     assert len(row["sources_chart"]) <= 5 and len(row["comparison"]) <= 15
+
+
+def test_replayed_batches_and_half_written_versions(spark, tmp_path):
+    from briefkit.sources import versions
+    from briefkit.streaming.common import batch_ids, write_once
+
+    folder = str(tmp_path / "partials")
+    first = spark.createDataFrame([(1,)], "x int")
+    write_once(first, f"{folder}/batch=0")
+    write_once(spark.createDataFrame([(2,)], "x int"), f"{folder}/batch=0")  # a replay of batch 0
+    assert [r["x"] for r in spark.read.parquet(f"{folder}/batch=0").collect()] == [1]
+
+    # A crash left batch 1 without _SUCCESS: it is not a finished batch, and the replay rewrites it.
+    os.makedirs(f"{folder}/batch=1")
+    open(f"{folder}/batch=1/part-crashed.parquet", "wb").close()
+    assert batch_ids(spark, folder) == [0]
+    write_once(spark.createDataFrame([(3,)], "x int"), f"{folder}/batch=1")
+    assert batch_ids(spark, folder) == [0, 1]
+    assert [r["x"] for r in spark.read.parquet(f"{folder}/batch=1").collect()] == [3]
+
+    table = str(tmp_path / "table")
+    versions.write_version(first, table, 0)
+    os.makedirs(f"{table}/v=1")  # unfinished version
+    assert versions.latest(spark, table) == 0
