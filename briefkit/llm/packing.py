@@ -25,14 +25,40 @@ from briefkit.llm.common import corpus_table, split_words, stored
 SEQUENCE = 2048
 DOCUMENT_END = 1
 GROUP_PIECES = 20_000
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 16 << 20
+_WORDS_AT_ONCE = 2000
+_BETWEEN = "\0"
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return Tokenizer.from_file(path)
 
 
+def _word_ids(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in one array, and the number of ids of each word.
+
+    Encoding many words as one text costs half of encoding them singly.  A
+    character that texts hardly ever hold stands between them; should a word hold it, that
+    block is encoded word by word.
+    """
+    mark = tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+    flat, lengths = [], []
+    for at in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[at:at + _WORDS_AT_ONCE]
+        ids = np.array(tokenizer.encode_batch_fast([f" {_BETWEEN} ".join([*some, ""])], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == mark[0])
+        if len(mark) == 1 and len(ends) == len(some):
+            flat.append(np.delete(ids, ends))
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        else:
+            single = [code.ids for code in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            flat.append(np.array([i for word in single for i in word], np.uint32))
+            lengths.append(np.array([len(word) for word in single], np.int64))
+    return np.concatenate([np.zeros(0, np.uint32), *flat]), np.concatenate([np.zeros(0, np.int64), *lengths])
+
+
 def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, each text closed by the end id, and where each text begins.
 
@@ -41,9 +67,8 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.nda
     """
     offsets, words = split_words(texts)
     words = words.dictionary_encode()
-    ids = [[DOCUMENT_END], *(code.ids for code in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False))]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
+    flat, lengths = _word_ids(words.dictionary.to_pylist(), tokenizer)
+    flat, lengths = np.append(np.uint32(DOCUMENT_END), flat), np.append(1, lengths)
     codes = np.insert(words.indices.to_numpy().astype(np.int64) + 1, offsets[1:], 0)
     ends = np.concatenate([[0], np.cumsum(lengths[codes])])
     places = np.repeat((np.cumsum(lengths) - lengths)[codes] - ends[:-1], lengths[codes]) + np.arange(ends[-1])

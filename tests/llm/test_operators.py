@@ -188,6 +188,16 @@ def test_packed_sequences_hold_every_token_once(odd_documents, odd_rows, tokeniz
     assert len(sequences) <= total / 2048 + 2
 
 
+def test_token_ids_of_words_that_hold_the_separator(tokenizer_file):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    texts = ["a \0 b", "don't stop\0", "", "<|endoftext|> x\u00a0y e\u0301", None]
+    ids, starts = packing.token_ids(pa.array(texts), tokenizer)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+        tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+
+
 def test_first_fit_decreasing_takes_the_first_open_bin():
     lengths = np.random.default_rng(1).integers(1, 2049, 500)
     bins, _ = packing.first_fit_decreasing(lengths)
