@@ -9,10 +9,10 @@ follows (sender address, command) is a JVM-side expression.
 
 from __future__ import annotations
 
-import codecs
 import email
 import re
 import sys
+from email.parser import BytesHeaderParser
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,8 +30,7 @@ _FOLD = re.compile(r"\r?\n(?=[ \t])")
 def _header_text(raw: bytes | None) -> str | None:
     if raw is None:
         return None
-    msg = email.message_from_bytes(bytes(raw))
-    value = msg.get("From")
+    value = BytesHeaderParser().parsebytes(bytes(raw)).get("From")
     if value is None:
         return None
     if not isinstance(value, str):
@@ -42,12 +41,10 @@ def _header_text(raw: bytes | None) -> str | None:
 def _decode(payload: bytes | None, charset: str | None) -> str:
     if payload is None:
         return ""
-    name = charset or "utf-8"
     try:
-        codecs.lookup(name)
-    except LookupError:
-        name = "utf-8"
-    return payload.decode(name, errors="ignore")
+        return payload.decode(charset or "utf-8", errors="ignore")
+    except (LookupError, ValueError):  # unknown, or a codec that does not make text
+        return payload.decode("utf-8", errors="ignore")
 
 
 def _body_text(raw: bytes | None) -> str | None:

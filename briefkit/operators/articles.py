@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from briefkit.functions.columns import (lit_instant, normalise_title, strip_ws, url_host, url_key,
                                         utc_date)
+from briefkit.operators.ordering import with_position
 
 _ALNUM = r"[\p{L}\p{N}]"
 
@@ -63,17 +64,17 @@ def host_suffixes(host: Column) -> Column:
                        lambda i: F.array_join(F.slice(labels, i, n - i + F.lit(1)), "."))
 
 
-def filter_domains(articles: DataFrame, domains: DataFrame) -> DataFrame:
-    """Articles from an outlet: ``(article_id, host, domain)`` where the host
+def filter_domains(articles: DataFrame, domains: DataFrame, *carried: Column) -> DataFrame:
+    """Articles from an outlet: ``(article_id, host, domain)`` and the ``carried`` columns, where the host
     equals an entry or ends with '.' plus it; when several entries match,
     the longest (trimmed) one, then the smallest as written."""
-    hosts = (articles.select("article_id", url_host(F.col("url")).alias("host"))
+    hosts = (articles.select("article_id", url_host(F.col("url")).alias("host"), *carried)
              .where(F.col("host").isNotNull()))
-    suffixes = hosts.select("article_id", "host", F.explode(host_suffixes(F.col("host"))).alias("match"))
+    suffixes = hosts.select("*", F.explode(host_suffixes(F.col("host"))).alias("match"))
     matched = suffixes.join(outlet_entries(domains), "match")
     best = F.min(F.struct((-F.length("match")).alias("len"), F.col("domain")))
-    return (matched.groupBy("article_id", "host").agg(best.alias("best"))
-            .select("article_id", "host", F.col("best.domain").alias("domain")))
+    return (matched.groupBy(*hosts.columns).agg(best.alias("best"))
+            .select("article_id", "host", F.col("best.domain").alias("domain"), *hosts.columns[2:]))
 
 
 # -- topic terms -------------------------------------------------------------
@@ -123,8 +124,8 @@ def term_candidates(text: Column, max_words: int, span_lengths: list[int]) -> Co
     return F.coalesce(F.concat(*found), F.array().cast("array<string>"))
 
 
-def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(article_id, term)`` for every watched term found as a whole phrase
+def term_matches(articles: DataFrame, terms: DataFrame, *carried: Column) -> DataFrame:
+    """``(article_id, term)`` and the ``carried`` columns for every watched term found as a whole phrase
     in the title, description or content (each field on its own).  The shape
     of the candidates depends on the terms, so the (small, bounded) terms
     table is summarised once: the longest regular term in words and the
@@ -135,10 +136,31 @@ def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.when(~F.col("regular"), F.col("length")))).alias("spans")).first()
     longest, spans = shape["words"] or 0, list(shape["spans"] or [])
     if not longest and not spans:
-        return articles.sparkSession.createDataFrame([], "article_id long, term string")
+        return articles.select("article_id", F.lit("").alias("term"), *carried).limit(0)
     candidates = F.array_distinct(F.concat(*[term_candidates(F.col(c), longest, spans) for c in TEXT_FIELDS]))
-    found = articles.select("article_id", F.explode(candidates).alias("term"))
-    return found.join(watched.select("term"), "term").select("article_id", "term")
+    found = articles.select("article_id", F.explode(candidates).alias("term"), *carried)
+    return found.join(watched.select("term"), "term").select("article_id", *found.columns[1:])
+
+
+def on_topic(articles: DataFrame, terms: DataFrame, domains: DataFrame) -> DataFrame:
+    """Articles of a trusted outlet that mention a watched term, with all their
+    columns.  Both lookups are lists that people keep by hand; each becomes one
+    array, and the articles are read once and not shuffled."""
+    watched = topic_terms(terms)
+    shape = watched.agg(
+        F.max(F.when(F.col("regular"), F.col("words"))).alias("words"), F.collect_set("term").alias("terms"),
+        F.array_sort(F.collect_set(F.when(~F.col("regular"), F.col("length")))).alias("spans")).first()
+    hosts = [row.match for row in outlet_entries(domains).select("match").distinct().collect()]
+    if not shape["terms"] or not hosts:
+        return articles.limit(0)
+    host = url_host(F.col("url"))
+    from_outlet = F.arrays_overlap(host_suffixes(host), F.array(*map(F.lit, hosts)))
+    listed = F.array(*map(F.lit, shape["terms"]))
+    mentions = [F.arrays_overlap(term_candidates(F.col(c), shape["words"] or 0, list(shape["spans"])), listed) for c in TEXT_FIELDS]
+    found = mentions[0]
+    for mention in mentions[1:]:
+        found = found | mention
+    return articles.where(host.isNotNull() & from_outlet).where(found)
 
 
 def match_keywords(articles: DataFrame, terms: DataFrame) -> DataFrame:
@@ -157,8 +179,10 @@ def newest_first() -> list[Column]:
 def newest_articles(articles: DataFrame, limit: int | None = 40, by=()) -> DataFrame:
     """Rank articles newest first (ties by article_id) per group ``by`` and
     keep ranks 1..limit; ``limit=None`` keeps every article."""
-    ranked = articles.withColumn("rank", F.row_number().over(
-        Window.partitionBy(*by).orderBy(*newest_first())))
+    if not by and limit is None:
+        return with_position(articles, newest_first(), "rank")
+    rows = articles if by else articles.orderBy(*newest_first()).limit(limit)
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*newest_first())))
     return ranked if limit is None else ranked.where(F.col("rank") <= F.lit(limit))
 
 
@@ -179,11 +203,10 @@ def dedup_articles(articles: DataFrame, by=()) -> DataFrame:
 # -- prompts -----------------------------------------------------------------
 
 ARTICLE_PROMPT = (
-    "We track news coverage of community heritage, migration and shared history.\n"
-    "Does the article below concern these topics? If it does, summarise it in two sentences. "
-    "If it does not, reply exactly 'Not relevant.'\n"
-    "Title: {title}\n"
-    "Body: {body}\n")
+    "TITLE\n{title}\n\nTEXT\n{body}\n\n"
+    "Watched topics: migration, family memory and local archives.\n"
+    "If the text above is about a watched topic, answer with a summary of two sentences; "
+    "otherwise answer with only these words: Not relevant.")
 
 
 def article_body(description: Column, content: Column) -> Column:
@@ -214,10 +237,9 @@ def article_prompts(articles: DataFrame, template: str = ARTICLE_PROMPT) -> Data
 # -- descriptive reports ------------------------------------------------------
 
 def term_mentions_daily(articles: DataFrame, terms: DataFrame) -> DataFrame:
-    matches = term_matches(articles, terms)
-    dated = articles.select("article_id", utc_date(F.col("published_at")).alias("day"), "language",
-                            url_key(F.col("url")).alias("url_key"))
-    return (matches.join(dated, "article_id").groupBy("day", "language", "term")
+    matches = term_matches(articles, terms, utc_date(F.col("published_at")).alias("day"), F.col("language"),
+                           url_key(F.col("url")).alias("url_key"))
+    return (matches.groupBy("day", "language", "term")
             .agg(F.count_distinct("article_id").alias("articles"),
                  F.count_distinct("url_key").alias("keys")))
 

@@ -20,6 +20,7 @@ from briefkit import config
 from briefkit.functions.cadence import calendar
 from briefkit.operators import inference
 from briefkit.operators import traffic as tr
+from briefkit.sources import versions
 from briefkit.sources.tables import read_table
 
 SUBJECT = "Media & Analytics Brief"
@@ -67,7 +68,7 @@ def _build_traffic_section(spark: SparkSession, tables: str, first: date, last:
     comparison = _ranked_list(top, ["as_of"], ["metric", "rank", "label", "value_now", "value_prev", "change"],
                               "comparison", order=[metric_order, F.col("rank")])
     texts = tr.comparison_text(top, dates)
-    narrative = inference.ask_model(tr.trend_prompts(texts), model, 180, f"{store}/narrative")
+    narrative = inference.ask_model(tr.trend_prompts(texts), model, 180, config.job_dir(spark, "model_replies"))
     charts = tr.chart_series_from(compared)
     sources = _ranked_list(charts.where(F.col("metric") == tr.SOURCES), ["as_of"], ["label", "value"],
                            "sources_chart")
@@ -112,6 +113,17 @@ BRIEF_COLUMNS = ["report_date", "subscription_id", "recipients", "effective", "s
                  "countries_chart", "traffic_error"]
 
 
+#: Stored tables of the outbox.
+SECTIONS = T.StructType(
+    [T.StructField("news_items", T.IntegerType()), T.StructField("news_digest", T.StringType())]
+    + [T.StructField("traffic_error" if f.name == "error" else f.name, f.dataType) for f in TRAFFIC_SECTION.fields if f.name != "as_of"]
+    + [T.StructField("report_date", T.DateType())])
+ADDRESSES = T.StructType([
+    T.StructField("subscription_id", T.LongType()), T.StructField("recipients", T.ArrayType(T.StringType())),
+    T.StructField("effective", T.StringType()), T.StructField("subject", T.StringType()),
+    T.StructField("report_date", T.DateType())])
+
+
 def brief_sections(news: DataFrame, traffic: DataFrame) -> DataFrame:
     """One row per report date with the news and traffic sections.  Both
     inputs hold one row per date; they are stacked and folded per date
@@ -149,21 +161,36 @@ def _write_dates(df: DataFrame, path: str) -> None:
      .partitionBy("report_date").parquet(path))
 
 
-def write_briefs(due: DataFrame, news: DataFrame, traffic: DataFrame, outbox: str,
-                 first: date, last: date) -> DataFrame:
+def write_briefs(due: DataFrame, sections: DataFrame | None, outbox: str, first: date, last: date) -> DataFrame:
     """Store the briefs of report dates first..last in ``outbox``: the
     sections once per date (``outbox/sections``) and the addressed rows
     (``outbox/recipients``), both partitioned by report date, so a day's
-    digest is stored once, not once per subscriber.  Writing a date again
-    replaces that date only.  Returns the stored briefs of those dates."""
-    _write_dates(brief_sections(news, traffic), f"{outbox}/sections")
-    _write_dates(addressed(due), f"{outbox}/recipients")
-    return read_outbox(due.sparkSession, outbox, first, last)
+    digest is stored once, not once per subscriber.  ``sections`` is ``None``
+    when nobody is due.
+
+    Writing a date again replaces that date only.  Each date also gets one
+    row without a subscription, which readers skip: it replaces the date
+    even when nobody is due any more.  Returns the stored briefs of those dates."""
+    spark = due.sparkSession
+    if sections is not None:
+        _write_dates(sections, f"{outbox}/sections")
+    days = spark.range(1).select(F.explode(calendar(first, last)).alias("report_date"))
+    _write_dates(addressed(due).unionByName(days, allowMissingColumns=True), f"{outbox}/recipients")
+    return read_outbox(spark, outbox, first, last)
+
+
+def _stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if versions.exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_recipients(spark: SparkSession, outbox: str, first: date, last: date) -> DataFrame:
+    """Addressed rows of report dates first..last, without the sections."""
+    rows = _stored_table(spark, f"{outbox}/recipients", ADDRESSES)
+    return (rows.where(F.col("report_date").between(F.lit(first), F.lit(last)) & F.col("subscription_id").isNotNull())
+            .select(*ADDRESS_COLUMNS))
 
 
 def read_outbox(spark: SparkSession, outbox: str, first: date, last: date) -> DataFrame:
     """Stored briefs of report dates first..last (partition-pruned)."""
-    in_range = F.col("report_date").between(F.lit(first), F.lit(last))
-    sections = spark.read.parquet(f"{outbox}/sections").where(in_range)
-    addresses = spark.read.parquet(f"{outbox}/recipients").where(in_range)
-    return join_sections(addresses.select(*ADDRESS_COLUMNS), sections.select(*SECTION_COLUMNS))
+    sections = _stored_table(spark, f"{outbox}/sections", SECTIONS).where(F.col("report_date").between(F.lit(first), F.lit(last)))
+    return join_sections(read_recipients(spark, outbox, first, last), sections.select(*SECTION_COLUMNS))

@@ -13,6 +13,7 @@ from datetime import date, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from briefkit.functions.cadence import due_dates, effective_frequency, is_due
 from briefkit.functions.columns import MICROS_PER_DAY, lit_date, strip_ws, utc_date
@@ -53,6 +54,11 @@ def with_permission(messages: DataFrame, allowed: DataFrame) -> DataFrame:
             .withColumn("allowed", F.coalesce(F.col("listed"), F.lit(False))).drop("listed"))
 
 
+#: The command in force per subscription, as jobs keep it between runs.
+COMMANDS_IN_FORCE = T.StructType([T.StructField("subscription_id", T.LongType()), T.StructField("command", T.StringType()),
+                                  T.StructField("message_id", T.LongType())])
+
+
 def with_command(messages: DataFrame) -> DataFrame:
     return messages.withColumn("command", reply_command(mail_body(F.col("raw"))))
 

@@ -28,10 +28,15 @@ def assemble(items: DataFrame, by=(), groups: DataFrame | None = None) -> DataFr
     """``(*by, items, digest)``: items concatenated newest first (ties by
     article_id).  ``groups`` lists every group to report, so a group without
     items gets 0 and the no-news sentence."""
-    order = F.struct((-F.unix_micros(F.col("published_at"))).alias("o"), F.col("article_id").alias("i"),
-                     F.col("item").alias("item"))
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(order)), lambda x: x["item"]), "")
-    agg = items.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("items"), text.alias("digest"))
+    def joined(*order: Column) -> Column:
+        rows = F.collect_list(F.struct(*[part.alias(f"o{n}") for n, part in enumerate(order)], F.col("item").alias("item")))
+        return F.array_join(F.transform(F.array_sort(rows), lambda row: row["item"]), "")
+
+    # Minutes are joined first, so a busy day's items are put together by many tasks.
+    minute = F.floor(F.unix_micros("published_at") / F.lit(60_000_000)).alias("_minute")
+    parts = (items.groupBy(*by, minute).agg(F.count(F.lit(1)).alias("items"),
+                                            joined(-F.unix_micros("published_at"), F.col("article_id")).alias("item")))
+    agg = parts.groupBy(*by).agg(F.sum("items").cast("int").alias("items"), joined(-F.col("_minute")).alias("digest"))
     if groups is not None:
         agg = groups.join(agg, list(by), "left")
     count = F.coalesce(F.col("items"), F.lit(0))
@@ -40,9 +45,14 @@ def assemble(items: DataFrame, by=(), groups: DataFrame | None = None) -> DataFr
 
 
 def relevant_items(candidates: DataFrame, replies: DataFrame, by=()) -> DataFrame:
-    """Digest items of the candidates whose reply in force is relevant."""
-    latest = latest_replies(replies).where(F.col("relevant")).select("article_id", "reply")
-    return (candidates.join(latest, "article_id")
+    """Digest items of the candidates whose reply in force is relevant.  Only
+    the candidates' replies are aggregated."""
+    wanted = candidates.select(F.struct(*candidates.columns).alias("article"), "article_id")
+    theirs = replies.join(wanted, "article_id")
+    if "known_until" in candidates.columns:
+        theirs = theirs.where(F.unix_micros("requested_at") <= F.col("article.known_until"))
+    latest = latest_replies(theirs, "article").where(F.col("relevant"))
+    return (latest.select("reply", "article.*")
             .select(*by, "article_id", "published_at",
                     digest_item(F.col("title"), F.col("reply"), F.col("url")).alias("item")))
 
@@ -53,22 +63,31 @@ def news_candidates(articles: DataFrame, terms: DataFrame, domains: DataFrame,
     on a watched topic.  The cheap filters run first (time and language reach
     the Parquet scan), so phrase matching only sees the survivors."""
     recent = ops.filter_recent_articles(articles, end, (end - start) / timedelta(hours=1), language)
-    from_outlet = recent.join(ops.filter_domains(recent, domains).select("article_id"), "article_id", "left_semi")
-    on_topic = ops.term_matches(from_outlet, terms).select("article_id")
-    return from_outlet.join(on_topic, "article_id", "left_semi")
+    return ops.on_topic(recent, terms, domains)
+
+
+def digest_articles(articles: DataFrame, terms: DataFrame, domains: DataFrame, as_of_ts: datetime,
+                    limit: int | None = 40, hours: int = 24, language: str = "en") -> DataFrame:
+    """The newest ``limit`` candidates, then one per URL key."""
+    candidates = news_candidates(articles, terms, domains, as_of_ts - timedelta(hours=hours), as_of_ts, language)
+    newest = candidates if limit is None else ops.newest_articles(candidates, limit).drop("rank")
+    return ops.dedup_articles(newest)
 
 
 def news_digest(articles: DataFrame, terms: DataFrame, domains: DataFrame, replies: DataFrame,
                 as_of_ts: datetime, limit: int | None = 40, hours: int = 24,
                 language: str = "en") -> DataFrame:
-    """One row ``(items, digest)``: newest ``limit`` candidates, then one
-    per URL key, then those with a relevant reply, newest first."""
-    candidates = news_candidates(articles, terms, domains, as_of_ts - timedelta(hours=hours), as_of_ts,
-                                 language).select(*DIGEST_FIELDS)
-    kept = ops.dedup_articles(ops.newest_articles(candidates, limit).drop("rank"))
+    """One row ``(items, digest)`` of the report's articles with a relevant reply, newest first."""
+    kept = digest_articles(articles, terms, domains, as_of_ts, limit, hours, language).select(*DIGEST_FIELDS)
     return assemble(relevant_items(kept, replies))
 
 
+def digest_of_run(run: DataFrame) -> DataFrame:
+    """``(items, digest)`` of the relevant rows of a daily news run."""
+    return assemble(run.where("relevant").select("article_id", "published_at",
+                                                 digest_item(F.col("title"), F.col("reply"), F.col("url")).alias("item")))
+
+
 def report_dates_of(published_at: Column, first: date, last: date, at: time, hours: int) -> Column:
     """Report dates d in [first, last] whose window [d at - hours, d at]
     contains ``published_at`` (one or two dates for a 24-hour window)."""
@@ -84,17 +103,23 @@ def report_dates_of(published_at: Column, first: date, last: date, at: time, hou
 
 def news_digest_by_day(articles: DataFrame, terms: DataFrame, domains: DataFrame, replies: DataFrame,
                        first: date, last: date, at: time = time(12), limit: int | None = 40,
-                       hours: int = 24, language: str = "en") -> DataFrame:
+                       hours: int = 24, language: str = "en", as_known: bool = False) -> DataFrame:
     """``(report_date, items, digest)`` for every report date first..last,
-    each exactly as ``news_digest`` at that date's report time.  Every
+    each exactly as ``news_digest`` at that date's report time.  ``as_known``
+    leaves out articles fetched and replies requested after that time.  Every
     article is tagged with the (at most two) report dates whose window holds
     it, and the rest runs per report date in one plan."""
     start = datetime.combine(first, at, tzinfo=timezone.utc) - timedelta(hours=hours)
     end = datetime.combine(last, at, tzinfo=timezone.utc)
-    candidates = news_candidates(articles, terms, domains, start, end, language).select(*DIGEST_FIELDS)
+    candidates = news_candidates(articles, terms, domains, start, end, language).select(*DIGEST_FIELDS, "fetched_at")
     tagged = candidates.withColumn("report_date", F.explode(
         report_dates_of(F.col("published_at"), first, last, at, hours)))
-    top = ops.newest_articles(tagged, limit, by=("report_date",)).drop("rank")
+    report_time = (F.unix_date("report_date") * F.lit(MICROS_PER_DAY)
+                   + F.lit((at.hour * 3600 + at.minute * 60 + at.second) * 1_000_000))
+    tagged = tagged.withColumn("known_until", report_time if as_known else F.lit(2**63 - 1))
+    if as_known:
+        tagged = tagged.where(F.unix_micros("fetched_at") <= F.col("known_until"))
+    top = tagged if limit is None else ops.newest_articles(tagged, limit, by=("report_date",)).drop("rank")
     kept = ops.dedup_articles(top, by=("report_date",))
     calendar = articles.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))

@@ -7,24 +7,32 @@ when that call failed.  The runner sends Arrow batches to the model from
 number of partitions.  If a whole batch call raises, each prompt of the batch
 is retried alone so that one bad prompt does not fail its neighbours.
 
-Replies are written to a table in the shared checkpoint folder as soon as
-they are received and read back from there: later actions, and tasks retried
-after the write, reuse the stored replies and never call the model again.
+No reply is paid for twice.  Replies are kept in the shared checkpoint folder
+under the prompt they answer, per model and reply cap.  A run sends only
+prompts without a kept reply.  Each batch's replies are written the moment they
+arrive, so a task that is repeated after a lost worker finds them; calls that
+were cut off before they answered, and failed calls, are made again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from briefkit.sources import versions
+from briefkit.sources.files import read_small, write_small
 
 Model = Callable[[list, int], list]
+ANSWERS = T.StructType([T.StructField("key", T.StringType()), T.StructField("reply", T.StringType()),
+                        T.StructField("error", T.StringType())])
 
 
 def _call_model(model: Model, prompts: list[str], max_tokens: int) -> tuple[list, list]:
@@ -53,23 +61,44 @@ def _call_model(model: Model, prompts: list[str], max_tokens: int) -> tuple[list
     return replies, errors
 
 
+def _answers_to(prompts: list[str], keys: list[str], model: Model, max_tokens: int, received: str) -> tuple[list, list]:
+    """Replies and errors per prompt; replies received by an earlier attempt are read back."""
+    path = f"{received}/{hashlib.sha1(''.join(keys).encode()).hexdigest()}.json"
+    known = json.loads(read_small(path) or b"{}")
+    wanted = [at for at, key in enumerate(keys) if key not in known]
+    replies, errors = [known.get(key) for key in keys], [None] * len(keys)
+    if wanted:
+        for at, reply, error in zip(wanted, *_call_model(model, [prompts[at] for at in wanted], max_tokens)):
+            replies[at], errors[at] = reply, error
+        write_small(path, json.dumps({key: reply for key, reply in zip(keys, replies) if reply is not None}).encode())
+    return replies, errors
+
+
 def ask_model(prompts: DataFrame, model: Model, max_tokens: int, store: str,
               prompt_col: str = "prompt") -> DataFrame:
-    """Input columns plus ``reply`` and ``error``, stored at ``store`` (a new
-    folder) and read back.  Each input row is sent to the model once."""
-    schema = T.StructType(prompts.schema.fields + [
-        T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())])
+    """Input columns plus ``reply`` and ``error``.  Replies are kept below
+    ``store``, which later runs may share; each different prompt is sent once."""
+    spark = prompts.sparkSession
+    name = f"{getattr(model, '__module__', '')}.{getattr(model, '__qualname__', type(model).__name__)}:{max_tokens}"
+    base = f"{store.rstrip('/')}/{hashlib.sha1(name.encode()).hexdigest()[:12]}"
+    key = F.sha2(F.coalesce(F.col(prompt_col), F.lit("")), 256)
+    kept = versions.versions(spark, f"{base}/answers")
+    known = (spark.read.schema(ANSWERS).parquet(*[versions.version_path(f"{base}/answers", n) for n in kept]) if kept
+             else spark.createDataFrame([], ANSWERS)).where(F.col("reply").isNotNull())
+    asked = (prompts.select(key.alias("key"), F.coalesce(F.col(prompt_col), F.lit("")).alias("text"))
+             .dropDuplicates(["key"]).join(known, "key", "left_anti"))
+    received = f"{base}/received"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            texts = batch[prompt_col].fillna("").astype(str).tolist()
-            replies, errors = _call_model(model, texts, max_tokens)
-            yield batch.assign(reply=replies, error=errors)
-
-    prompts.mapInPandas(run, schema).write.mode("errorifexists").parquet(store)
-    return prompts.sparkSession.read.schema(schema).parquet(store)
+            if not batch.empty:
+                replies, errors = _answers_to(batch["text"].tolist(), batch["key"].tolist(), model, max_tokens, received)
+                yield pd.DataFrame({"key": batch["key"], "reply": replies, "error": errors})
+
+    path = versions.write_version(asked.sortWithinPartitions("key").mapInPandas(run, ANSWERS), f"{base}/answers",
+                                  kept[-1] + 1 if kept else 0)
+    answers = known.unionByName(spark.read.schema(ANSWERS).parquet(path))
+    return (prompts.withColumn("_key", key).join(answers.withColumnRenamed("key", "_key"), "_key", "left").drop("_key"))
 
 
 def summarise_articles(prompts: DataFrame, model: Model, store: str, max_tokens: int = 100) -> DataFrame:

@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from briefkit.config import run_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``.
 
-    The rows are range-partitioned and sorted by ``order``; each row takes its
-    index inside its partition, and the counts of the earlier partitions
-    (one small row per partition, broadcast) give the offset.  Both branches
-    read the same shuffle, so the numbering is consistent, and no task ever
-    holds more than one range partition.
+    The rows are range-partitioned, sorted and written once with the number of
+    their partition and their index in it.  The counts of the earlier
+    partitions (one small row per partition, broadcast) come from the same
+    written rows, so rows and counts agree however Spark lays out partitions,
+    and no task ever holds more than one range.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_row", F.monotonically_increasing_id())
-    tagged = (tagged.withColumn("_part", F.shiftright(F.col("_row"), _ROW_BITS))
+    spark = df.sparkSession
+    rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("_row", F.monotonically_increasing_id()))
+    path = run_dir(spark, "ordering")
+    rows.write.parquet(path)
+    tagged = (spark.read.schema(rows.schema).parquet(path)
+              .withColumn("_part", F.shiftright(F.col("_row"), _ROW_BITS))
               .withColumn("_index", F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

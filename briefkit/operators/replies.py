@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from briefkit.functions.columns import is_not_relevant, strip_ws
 
 
-def latest_replies(replies: DataFrame) -> DataFrame:
-    """``(article_id, reply_id, reply, relevant, attempts)``: the latest
+def latest_replies(replies: DataFrame, *by: str) -> DataFrame:
+    """``(article_id, reply_id, reply, relevant, attempts, *by)``: the latest
     non-NULL reply per article (by requested_at, then reply_id), trimmed,
     with its verdict and the number of attempts, failed ones included.
     One aggregate with map-side combine, so retry storms on one article
     do not concentrate in a task."""
     usable = F.when(F.col("reply").isNotNull(), F.struct("requested_at", "reply_id"))
-    per_article = (replies.groupBy("article_id")
+    per_article = (replies.groupBy("article_id", *by)
                    .agg(F.max_by(F.struct("reply_id", "reply"), usable).alias("latest"),
                         F.count(F.lit(1)).alias("attempts"),
                         F.count("reply").alias("usable")))
     reply = strip_ws(F.col("latest.reply"))
     return (per_article.where(F.col("usable") > 0)
             .select("article_id", F.col("latest.reply_id").alias("reply_id"), reply.alias("reply"),
-                    (~is_not_relevant(reply)).alias("relevant"), "attempts"))
+                    (~is_not_relevant(reply)).alias("relevant"), "attempts", *by))
 
 
 def filter_relevant(replies: DataFrame, exact: bool = False) -> DataFrame:

@@ -335,8 +335,8 @@ def heavy_users(events: DataFrame, k: int = 10) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.count(F.when(F.col("event_name") == F.lit(PAGE_VIEW), F.lit(1))).alias("page_views"),
                      F.count_distinct("event_date").alias("days")))
-    order = Window.orderBy(F.col("events").desc(), F.col("user_pseudo_id").asc())
-    return (per_user.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(k))
+    order = [F.col("events").desc(), F.col("user_pseudo_id").asc()]
+    return (per_user.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "user_pseudo_id", "events",
                     (F.col("events") / total.scalar()).cast("double").alias("share"),
                     "page_views", "days"))

@@ -15,6 +15,7 @@ from briefkit.operators import cadence as cd
 from briefkit.operators import digest as dg
 from briefkit.operators import inference
 from briefkit.plans.cadence import apply_reply_commands_to
+from briefkit.plans.news import daily_news_run
 from briefkit.sources.tables import read_table
 
 REPORT_DATE = date(2024, 6, 30)
@@ -26,15 +27,11 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
-def _news(spark: SparkSession, tables: str, first: date, last: date) -> DataFrame:
-    if first == last:
-        as_of_ts = datetime.combine(first, NEWS_TIME, tzinfo=timezone.utc)
-        digest = dg.news_digest(_t(spark, tables, "articles"), _t(spark, tables, "topic_terms"),
-                                _t(spark, tables, "outlet_domains"), _t(spark, tables, "article_replies"), as_of_ts)
-        return digest.select(lit_date(first).alias("report_date"), "items", "digest")
-    return dg.news_digest_by_day(_t(spark, tables, "articles"), _t(spark, tables, "topic_terms"),
-                                 _t(spark, tables, "outlet_domains"), _t(spark, tables, "article_replies"),
-                                 first, last, NEWS_TIME)
+def _news(spark: SparkSession, tables: str, report_date: date) -> DataFrame:
+    as_of_ts = datetime.combine(report_date, NEWS_TIME, tzinfo=timezone.utc)
+    digest = dg.news_digest(_t(spark, tables, "articles"), _t(spark, tables, "topic_terms"),
+                            _t(spark, tables, "outlet_domains"), _t(spark, tables, "article_replies"), as_of_ts)
+    return digest.select(lit_date(report_date).alias("report_date"), "items", "digest")
 
 
 def _due_now(current: DataFrame, report_date: date) -> DataFrame:
@@ -53,7 +50,7 @@ def assemble_briefs(spark: SparkSession, tables: str, report_date: date = REPORT
     current = cd.apply_commands(_t(spark, tables, "messages"), _t(spark, tables, "allowed_senders"),
                                 _t(spark, tables, "subscriptions"))
     traffic = br.traffic_section(spark, tables, report_date, report_date, model)
-    return br.assemble_briefs(_due_now(current, report_date), _news(spark, tables, report_date, report_date),
+    return br.assemble_briefs(_due_now(current, report_date), _news(spark, tables, report_date),
                               traffic)
 
 
@@ -63,23 +60,29 @@ def write_briefs(spark: SparkSession, tables: str, report_date: date = REPORT_DA
     outbox = outbox or config.job_dir(spark, "outbox", config.input_tag(tables))
     current = cd.apply_commands(_t(spark, tables, "messages"), _t(spark, tables, "allowed_senders"),
                                 _t(spark, tables, "subscriptions"))
-    traffic = br.traffic_section(spark, tables, report_date, report_date)
-    return br.write_briefs(_due_now(current, report_date), _news(spark, tables, report_date, report_date),
-                           traffic, outbox, report_date, report_date)
+    due = _due_now(current, report_date)
+    sections = None if due.isEmpty() else br.brief_sections(
+        _news(spark, tables, report_date), br.traffic_section(spark, tables, report_date, report_date))
+    return br.write_briefs(due, sections, outbox, report_date, report_date)
 
 
 def daily_brief_run(spark: SparkSession, tables: str, report_date: date = REPORT_DATE,
                     state: str | None = None, outbox: str | None = None,
-                    model: inference.Model = inference.offline_narrative_model) -> DataFrame:
-    """The whole daily run: apply the unread reply commands (writing a new
-    subscriptions version and marking the messages consumed), find the due
-    subscriptions, build news and traffic sections, assemble and store."""
-    state = state or config.run_dir(spark, "daily_brief_run")
+                    model: inference.Model = inference.offline_narrative_model,
+                    summary_model: inference.Model = inference.offline_summary_model) -> DataFrame:
+    """The whole daily run: apply the unread reply commands (keeping them and
+    marking the messages consumed), find the due subscriptions, ask the model
+    about new articles, build the sections, assemble and store.  When nobody is
+    due, no section is built and no model is called."""
+    state = state or config.job_dir(spark, "daily_brief_run", config.input_tag(tables))
     outbox = outbox or f"{state}/outbox"
-    current = apply_reply_commands_to(spark, tables, f"{state}/cadence")
+    due = _due_now(apply_reply_commands_to(spark, tables, f"{state}/cadence"), report_date)
+    if due.isEmpty():
+        return br.write_briefs(due, None, outbox, report_date, report_date)
+    articles = daily_news_run(spark, tables, datetime.combine(report_date, NEWS_TIME, tzinfo=timezone.utc), summary_model)
+    news = dg.digest_of_run(articles).select(lit_date(report_date).alias("report_date"), "items", "digest")
     traffic = br.traffic_section(spark, tables, report_date, report_date, model)
-    return br.write_briefs(_due_now(current, report_date), _news(spark, tables, report_date, report_date),
-                           traffic, outbox, report_date, report_date)
+    return br.write_briefs(due, br.brief_sections(news, traffic), outbox, report_date, report_date)
 
 
 def brief_backfill(spark: SparkSession, tables: str, first: date = BACKFILL_FIRST, last: date = REPORT_DATE,
@@ -87,7 +90,9 @@ def brief_backfill(spark: SparkSession, tables: str, first: date = BACKFILL_FIRS
                    model: inference.Model = inference.offline_narrative_model) -> DataFrame:
     """Rebuild the outbox for report dates first..last: each date uses the
     frequency in force on that day (replayed from the reply history), the
-    news window and the traffic windows of that day.  One plan for all dates."""
+    traffic windows of that day, and the news and replies known at its report
+    time.  One plan for all dates.  Returns the addressed rows; ``read_outbox``
+    joins the sections."""
     outbox = outbox or config.job_dir(spark, "backfill_outbox", config.input_tag(tables))
     subscriptions = _t(spark, tables, "subscriptions")
     history = cd.frequency_history(_t(spark, tables, "messages"), _t(spark, tables, "allowed_senders"),
@@ -95,7 +100,10 @@ def brief_backfill(spark: SparkSession, tables: str, first: date = BACKFILL_FIRS
     due = (history.where(F.col("due")).select("subscription_id", "report_date", "effective")
            .join(subscriptions.select("subscription_id", "recipients"), "subscription_id", "left"))
     traffic = br.traffic_section(spark, tables, first, last, model)
-    return br.write_briefs(due, _news(spark, tables, first, last), traffic, outbox, first, last)
+    news = dg.news_digest_by_day(_t(spark, tables, "articles"), _t(spark, tables, "topic_terms"), _t(spark, tables, "outlet_domains"),
+                                 _t(spark, tables, "article_replies"), first, last, NEWS_TIME, as_known=True)
+    br.write_briefs(due, br.brief_sections(news, traffic), outbox, first, last)
+    return br.read_recipients(spark, outbox, first, last)
 
 
 def traffic_section(spark: SparkSession, tables: str, report_date: date = REPORT_DATE,

@@ -96,27 +96,37 @@ def due_recipients(spark: SparkSession, tables: str, report_date: date = REPORT_
 def apply_reply_commands_to(spark: SparkSession, tables: str, state: str) -> DataFrame:
     """The cadence job with its state in ``state``:
 
-    * ``state/subscriptions/v=<n>``: subscription versions; the newest one is
-      the base of the next run (the landed table before the first run);
+    * ``state/commands/v=<n>``: the command in force per subscription after
+      each run; the newest version is applied to the subscriptions as they
+      are now, so subscribers added between two runs take part;
     * ``state/consumed/v=<n>``: ids of the unread messages each run read, so
-      no later run applies them again (marking them as seen).
+      no later run applies them again (marking them as seen);
+    * ``state/subscriptions/v=<n>``: the updated subscriptions.
 
-    Returns the new version with ``effective`` added.
+    Returns the new version with ``effective`` added; ``changed`` marks the
+    subscriptions that got a command in this run.
     """
-    subs_dir, consumed_dir = f"{state}/subscriptions", f"{state}/consumed"
-    last = versions.latest(spark, subs_dir)
-    base = (_t(spark, tables, "subscriptions") if last is None
-            else spark.read.schema(UPDATED_SUBSCRIPTIONS).parquet(versions.version_path(subs_dir, last))
-            .drop("changed"))
+    commands_dir, consumed_dir, subs_dir = f"{state}/commands", f"{state}/consumed", f"{state}/subscriptions"
     messages = _t(spark, tables, "messages")
     done = versions.versions(spark, consumed_dir)
     if done:
         seen = spark.read.schema(CONSUMED).parquet(*[versions.version_path(consumed_dir, v) for v in done])
         messages = messages.join(seen, "message_id", "left_anti")
+    last = versions.latest(spark, subs_dir)
     number = 0 if last is None else last + 1
-    updated = cd.upsert_frequencies(base, cd.latest_commands(messages, _t(spark, tables, "allowed_senders")))
-    versions.write_version(updated, subs_dir, number)
+    held_number = versions.latest(spark, commands_dir, before=number)
+    held = (spark.createDataFrame([], cd.COMMANDS_IN_FORCE) if held_number is None
+            else spark.read.schema(cd.COMMANDS_IN_FORCE).parquet(versions.version_path(commands_dir, held_number)))
+    new = cd.latest_commands(messages, _t(spark, tables, "allowed_senders")).withColumn("fresh", F.lit(True))
+    in_force = (held.withColumn("fresh", F.lit(False)).unionByName(new).groupBy("subscription_id")
+                .agg(F.max(F.struct("message_id", "command", "fresh")).alias("last")).select("subscription_id", "last.*"))
+    path = versions.write_version(in_force, commands_dir, number)
+    in_force = spark.read.schema(in_force.schema).parquet(path)
+    updated = (cd.upsert_frequencies(_t(spark, tables, "subscriptions"), in_force).drop("changed")
+               .join(in_force.select("subscription_id", F.col("fresh").alias("changed")), "subscription_id", "left")
+               .withColumn("changed", F.coalesce("changed", F.lit(False))))
     versions.write_version(cd.unread(messages).select("message_id"), consumed_dir, number)
+    versions.write_version(updated, subs_dir, number)
     result = spark.read.schema(UPDATED_SUBSCRIPTIONS).parquet(versions.version_path(subs_dir, number))
     return result.withColumn("effective", effective_frequency(F.col("frequency")))
 

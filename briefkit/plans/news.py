@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefkit import config
-from briefkit.functions.columns import utc_date
+from briefkit.functions.columns import is_not_relevant, lit_instant, strip_ws, utc_date
 from briefkit.operators import articles as ops
 from briefkit.operators import digest as dg
 from briefkit.operators import inference, relevance
@@ -60,8 +60,8 @@ def newest_articles(spark: SparkSession, tables: str, as_of_ts: datetime = REPOR
 
 
 def dedup_articles(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.dedup_articles(_t(spark, tables, "articles")).select("url_key", "article_id", "url",
-                                                                     "published_at")
+    return ops.dedup_articles(_t(spark, tables, "articles").select("article_id", "url", "published_at")).select(
+        "url_key", "article_id", "url", "published_at")
 
 
 def article_prompts(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,7 +73,7 @@ def summarise_articles(spark: SparkSession, tables: str,
                        max_tokens: int = 100) -> DataFrame:
     """Model reply per article prompt, stored as received (see inference)."""
     prompts = ops.article_prompts(_t(spark, tables, "articles"))
-    return inference.summarise_articles(prompts, model, config.run_dir(spark, "article_summaries"), max_tokens)
+    return inference.summarise_articles(prompts, model, config.job_dir(spark, "model_replies"), max_tokens)
 
 
 def latest_replies(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,6 +108,34 @@ def news_digest_by_day(spark: SparkSession, tables: str, first: date = DIGEST_FI
                                  first, last)
 
 
+def daily_news_run(spark: SparkSession, tables: str, as_of_ts: datetime = REPORT_TIME,
+                   model: inference.Model = inference.offline_summary_model, limit: int | None = 40,
+                   store: str | None = None) -> DataFrame:
+    """The articles of one report with their replies; the model is asked about
+    those without a usable one.  Its replies are kept, so a later run asks only
+    about new articles and about failed calls.  ``digest_of_run`` makes the text."""
+    chosen = (dg.digest_articles(_t(spark, tables, "articles").where(F.col("fetched_at") <= lit_instant(as_of_ts)),
+                                 _t(spark, tables, "topic_terms"), _t(spark, tables, "outlet_domains"), as_of_ts, limit))
+    path = config.run_dir(spark, "daily_news_run")
+    chosen.write.parquet(path)
+    chosen = spark.read.schema(chosen.schema).parquet(path)
+    replies = _t(spark, tables, "article_replies").where(F.col("requested_at") <= lit_instant(as_of_ts))
+    held = rp.latest_replies(replies.join(chosen.select("article_id"), "article_id", "left_semi"))
+    both = chosen.join(held.select("article_id", F.col("reply").alias("held")), "article_id", "left")
+    missing = ops.article_prompts(both.where(F.col("held").isNull()))
+    new = inference.summarise_articles(missing, model, store or config.job_dir(spark, "model_replies"))
+    answered = ops.newest_articles(both, limit).join(new.select("article_id", "reply"), "article_id", "left")
+    reply = strip_ws(F.coalesce("held", "reply"))
+    return answered.select(
+        "rank", "article_id", "url", F.col("held").isNull().alias("asked"), reply.alias("reply"),
+        (reply.isNotNull() & ~F.coalesce(is_not_relevant(reply), F.lit(True))).alias("relevant"), "title", "published_at")
+
+
+def news_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The day's articles with their replies, after the model was asked where needed."""
+    return daily_news_run(spark, tables).drop("title", "published_at")
+
+
 def term_mentions_daily(spark: SparkSession, tables: str) -> DataFrame:
     return ops.term_mentions_daily(_t(spark, tables, "articles"), _t(spark, tables, "topic_terms"))
 
@@ -116,10 +144,9 @@ def outlet_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Articles per outlet entry and UTC day, with how many got a reply and
     how many were judged relevant by the reply in force."""
     articles = _t(spark, tables, "articles")
-    outlets = ops.filter_domains(articles, _t(spark, tables, "outlet_domains")).select("article_id", "domain")
+    outlets = ops.filter_domains(articles, _t(spark, tables, "outlet_domains"), utc_date(F.col("published_at")).alias("day"))
     latest = rp.latest_replies(_t(spark, tables, "article_replies")).select("article_id", "relevant")
-    dated = articles.select("article_id", utc_date(F.col("published_at")).alias("day"))
-    return (dated.join(outlets, "article_id").join(latest, "article_id", "left")
+    return (outlets.join(latest, "article_id", "left")
             .groupBy("domain", "day")
             .agg(F.count(F.lit(1)).alias("articles"), F.count("relevant").alias("replied"),
                  F.count(F.when(F.col("relevant"), F.lit(1))).alias("relevant")))

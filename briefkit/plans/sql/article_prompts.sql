@@ -1,5 +1,5 @@
 -- Prompt text per article.
 SELECT article_id, coalesce(title, '') AS title,
        CASE WHEN description IS NULL OR description = '' THEN coalesce(content, '') ELSE description END AS body,
-       'We track news coverage of community heritage, migration and shared history.' || chr(10) || 'Does the article below concern these topics? If it does, summarise it in two sentences. If it does not, reply exactly ''Not relevant.''' || chr(10) || 'Title: ' || coalesce(title, '') || chr(10) || 'Body: ' || (CASE WHEN description IS NULL OR description = '' THEN coalesce(content, '') ELSE description END) || chr(10) AS prompt
+       'TITLE' || chr(10) || coalesce(title, '') || chr(10) || chr(10) || 'TEXT' || chr(10) || (CASE WHEN description IS NULL OR description = '' THEN coalesce(content, '') ELSE description END) || chr(10) || chr(10) || 'Watched topics: migration, family memory and local archives.' || chr(10) || 'If the text above is about a watched topic, answer with a summary of two sentences; otherwise answer with only these words: Not relevant.' AS prompt
 FROM articles

@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """A folder written completely by a Spark job (it holds ``_SUCCESS``)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from briefkit import config, schemas
+from briefkit import config
 from briefkit.functions.columns import url_key
 from briefkit.sources import responses as rs
 from briefkit.sources import versions
-from briefkit.streaming.common import batch_folder, landed_stream, read_batches, run_to_end, write_once
+from briefkit.streaming.common import batch_folder, landed_table, read_batches, run_to_end, write_once
 
 SCANNED = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("position", T.IntegerType()),
@@ -87,11 +87,11 @@ def run_article_dedup(articles: DataFrame, out: str, checkpoint: str) -> DataFra
 
 def stream_scan_articles(spark: SparkSession, tables: str) -> DataFrame:
     base = config.job_dir(spark, "stream_scan_articles", config.input_tag(tables))
-    responses = landed_stream(spark, tables, schemas.NEWS_RESPONSES, "news_responses.parquet")
+    responses = landed_table(spark, tables, "news_responses")
     return run_scan_articles(responses, f"{base}/out", f"{base}/checkpoint")
 
 
 def stream_article_dedup(spark: SparkSession, tables: str) -> DataFrame:
     base = config.job_dir(spark, "stream_article_dedup", config.input_tag(tables))
-    articles = landed_stream(spark, tables, schemas.ARTICLES, "articles.parquet")
+    articles = landed_table(spark, tables, "articles")
     return run_article_dedup(articles, f"{base}/out", f"{base}/checkpoint")

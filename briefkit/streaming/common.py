@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from briefkit import schemas
 from briefkit.sources import versions
+from briefkit.sources.tables import table_path
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, file_name: str | None = None,
@@ -29,6 +31,15 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, file_n
     return reader.parquet(folder)
 
 
+def landed_table(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of one table of a tables folder: every file of the folder
+    ``<name>.parquet``, and those that land there later, or the one file of that name."""
+    path = table_path(tables, name)
+    if versions.is_folder(spark, path):
+        return landed_stream(spark, path, schemas.TABLES[name], files_per_batch=files_per_batch)
+    return landed_stream(spark, tables, schemas.TABLES[name], f"{name}.parquet", files_per_batch)
+
+
 def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch={batch_id}"
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from briefkit import config, schemas
+from briefkit import config
 from briefkit.operators import traffic as tr
 from briefkit.sources import versions
-from briefkit.streaming.common import batch_folder, batch_ids, landed_stream, run_to_end, write_once
+from briefkit.streaming.common import batch_folder, batch_ids, landed_table, run_to_end, write_once
 
 PARTIALS = T.StructType([
     T.StructField("event_date", T.DateType()), T.StructField("metric", T.StringType()),
@@ -93,5 +93,5 @@ def stream_traffic_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The stream over the landed ``web_events`` of a tables folder, with
     its checkpoint and output kept per input folder in the shared folder."""
     base = config.job_dir(spark, "stream_traffic_metrics", config.input_tag(tables))
-    events = landed_stream(spark, tables, schemas.WEB_EVENTS, "web_events.parquet")
+    events = landed_table(spark, tables, "web_events")
     return run_traffic_metrics(events, f"{base}/out", f"{base}/checkpoint")

@@ -6,6 +6,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import functions as F
 
 from briefkit.operators import traffic as tr
+from briefkit.operators.briefs import read_outbox
+from briefkit.operators.digest import digest_of_run
 from briefkit.plans import briefs, cadence, news, traffic
 from tests.support import tables_dir
 
@@ -35,8 +37,12 @@ def test_backfill_uses_each_days_state(spark, tmp_path):
     assert {(r["subscription_id"], r["report_date"]) for r in stored.collect()} == \
         {(r["subscription_id"], r["report_date"]) for r in history.collect()}
     by_day = {r["report_date"]: r["digest"] for r in news.news_digest_by_day(spark, folder, first, last).collect()}
-    for r in stored.select("report_date", "news_digest").distinct().collect():
-        assert r["news_digest"] == by_day[r["report_date"]]
-        single = news.news_digest(spark, folder, datetime.combine(r["report_date"], datetime.min.time())
+    known = {r["report_date"]: r["news_digest"] for r in read_outbox(spark, str(tmp_path / "outbox"), first, last)
+             .select("report_date", "news_digest").distinct().collect()}
+    for day, digest in by_day.items():
+        single = news.news_digest(spark, folder, datetime.combine(day, datetime.min.time())
                                   .replace(hour=12, tzinfo=timezone.utc)).first()["digest"]
-        assert r["news_digest"] == single
+        assert digest == single
+        # Articles and replies that came later are not in the day's brief.
+        run = news.daily_news_run(spark, folder, datetime.combine(day, datetime.min.time()).replace(hour=12, tzinfo=timezone.utc))
+        assert known.get(day) in (None, digest_of_run(run.where(~F.col("asked"))).first()["digest"])

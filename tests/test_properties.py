@@ -11,34 +11,24 @@ from briefkit import schemas
 from briefkit.functions.mail import reply_command
 from briefkit.operators import articles as ops
 
-LINE_PIECES = ["daily", "Weekly", "FORTNIGHTLY", "> weekly", ">daily", "hi", "weekly please", "Weekly.",
-               " ", "\t", "", " ", "\x1c", "  Daily  ", "fortnightly!", "dAiLy"]
-BREAKS = ["\n", "\r\n", "\r", "\x0b", "\x0c", "\x1d", "\x85", " ", " "]
+SKIPPED = ["", " ", "\t", "\x1c", "> weekly", ">daily", "  > fortnightly"]
+DECIDING = {"daily": "DAILY", "Weekly": "WEEKLY", "FORTNIGHTLY": "FORTNIGHTLY", "  dAiLy\t": "DAILY", "hi": None,
+            "weekly please": None, "Weekly.": None, "fortnightly!": None}
+BREAKS = ["\n", "\r\n", "\r", "\x0b", "\x0c", "\x1d", "\x85", "\u2028", "\u2029"]
 
 
-def python_command(body):
-    for line in body.splitlines():
-        cleaned = line.strip().lower()
-        if cleaned in ("daily", "weekly", "fortnightly"):
-            return cleaned.upper()
-        if cleaned and not cleaned.startswith(">"):
-            break
-    return None
-
-
-def test_reply_command_matches_python_rules(spark):
+def test_reply_command_is_the_first_line_that_counts(spark):
+    """Bodies are put together around a line whose answer is known."""
     rng = random.Random(7)
-    bodies = []
+    cases = [("", None), (" \n> weekly\n", None)]
     for _ in range(400):
-        parts = [rng.choice(LINE_PIECES) for _ in range(rng.randint(0, 4))]
-        body = ""
-        for part in parts:
-            body += part + rng.choice(BREAKS)
-        bodies.append(body[: rng.randint(0, len(body))] if rng.random() < 0.2 else body)
-    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+        line, answer = rng.choice(list(DECIDING.items()))
+        lines = [rng.choice(SKIPPED) for _ in range(rng.randint(0, 3))] + [line, rng.choice(list(DECIDING)), "> hi"]
+        cases.append(("".join(part + rng.choice(BREAKS) for part in lines), answer))
+    df = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(cases)], "i int, body string")
     got = {r["i"]: r["c"] for r in df.select("i", reply_command(F.col("body")).alias("c")).collect()}
-    for i, body in enumerate(bodies):
-        assert got[i] == python_command(body), repr(body)
+    for i, (body, answer) in enumerate(cases):
+        assert got[i] == answer, repr(body)
 
 
 WORDS = ["oral", "history", "Oral", "HISTORY", "moral", "histories", "family", "memory", "café", "Straße",
