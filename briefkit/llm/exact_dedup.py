@@ -114,14 +114,12 @@ def mark_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> Da
     one of the equal rows is kept.  Columns of ``docs`` with the names added here are replaced.
     An empty table gives an empty result.
     """
-    added = ["text_sha256", "keep_id", "group_size", "kept", "_row"]
+    added = ["text_sha256", "keep_id", "group_size", "kept"]
     named = docs.drop(*added).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     marked = named.join(content_groups(docs, table_bytes), "text_sha256")
-    # Hashing text and id together spreads the rows of a large group over all tasks.
-    marked = marked.withColumn("_row", F.xxhash64("text_sha256", "doc_id"))
-    alike = Window.partitionBy("_row", "text_sha256", "doc_id").orderBy(F.lit(0))
-    return (marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(alike) == 1))
-            .drop("_row"))
+    # One key of text and id spreads the rows of a large group over all tasks.
+    alike = Window.partitionBy(F.concat_ws(" ", "text_sha256", F.col("doc_id").cast("string"))).orderBy(F.lit(0))
+    return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(alike) == 1))
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
