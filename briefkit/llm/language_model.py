@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from briefkit.llm.common import corpus_table, split_words, stored
 
 FOLDS = 10                # fold 0 is never learned from, fold 1 also sets the weights
-CHUNK_BYTES = 16 << 20
-KEYS_PER_RANGE = 4_000_000
+CHUNK_BYTES = 8 << 20
+KEYS_PER_RANGE = 2_000_000
 _END = "\n"               # ends a text and precedes its first word; no word contains it
 _STEPS = 4                # estimates are tallied in quarters of a power of two
 _NONE = -10_000           # tally of an estimate of zero

@@ -33,8 +33,8 @@ _STEPS = np.array([0, .01, .02, .05, .1, .15, .2, .3, .4, .5, .6, .7, .8, .9, .9
 class Sample:
     """Bounds of the documents used for fitting, and how co-training runs."""
 
-    labelled: int = 12_000
-    unlabelled: int = 8_000
+    labelled: int = 8_000
+    unlabelled: int = 4_000
     rounds: int = 3
     confidence: float = 0.98
     keep: float = 0.3  # a clean document is worth more than a caught bad one

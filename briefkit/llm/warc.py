@@ -17,13 +17,13 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefkit.config import run_dir
 from briefkit.llm.common import corpus_table, stored
+from briefkit.sources.files import open_path
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
@@ -33,16 +33,6 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 INDEX = "page_id {id}, bundle string, frame int, frame_start bigint, frame_bytes bigint, offset bigint, length bigint"
 
 
-def _file(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if "://" not in path and not path.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), path
-    for other, known in (("s3a://", "s3://"), ("s3n://", "s3://"), ("file:///", "/"), ("file:/", "/")):
-        if path.startswith(other):
-            path = known + path[len(other):]
-            break
-    return pyarrow.fs.FileSystem.from_uri(path)
-
-
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
     """Footer of a bundle from its frames' compressed and decompressed sizes."""
     entries = b"".join(struct.pack("<II", *frame) for frame in frames)
@@ -62,7 +52,7 @@ class _Bundle:
 
     def __init__(self, folder: str):
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        files, path = _file(self.path)
+        files, path = open_path(self.path)
         files.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self.out, self.frames, self.start = files.open_output_stream(path, compression=None), [], 0
 
@@ -173,8 +163,8 @@ def read_archives(index: DataFrame, payload: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for frame in batch.to_pylist():
-                files, path = _file(frame["bundle"])
-                with files.open_input_file(path) as source:
+                files, path = open_path(frame["bundle"])
+                with files.open_inputopen_path(path) as source:
                     data = zstandard.ZstdDecompressor().decompressobj().decompress(source.read_at(frame["frame_bytes"], frame["frame_start"]))
                 rows = []
                 for place in frame["records"]:
