@@ -24,7 +24,7 @@ from briefkit.llm.common import corpus_table, split_words, stored
 
 SEQUENCE = 2048
 DOCUMENT_END = 1
-GROUP_PIECES = 20_000
+GROUP_PIECES = 8_000
 _BATCH_BYTES = 16 << 20
 _WORDS_AT_ONCE = 2000
 _BETWEEN = "\0"
