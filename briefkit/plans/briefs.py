@@ -13,7 +13,7 @@ from briefkit.functions.columns import lit_date
 from briefkit.operators import briefs as br
 from briefkit.operators import cadence as cd
 from briefkit.operators import digest as dg
-from briefkit.operators import inference
+from briefkit.operators import inference, sending
 from briefkit.plans.cadence import apply_reply_commands_to
 from briefkit.plans.news import daily_news_run
 from briefkit.sources.tables import read_table
@@ -85,6 +85,16 @@ def daily_brief_run(spark: SparkSession, tables: str, report_date: date = REPORT
     return br.write_briefs(due, br.brief_sections(news, traffic), outbox, report_date, report_date)
 
 
+def send_outbox(spark: SparkSession, tables: str, report_date: date = REPORT_DATE, sender: sending.Sender = sending.accept_all,
+                outbox: str | None = None, record: str | None = None) -> DataFrame:
+    """Store the briefs of a report date and hand each to ``sender`` once.
+
+    Returns the sending record of that date.  The record lies apart from the
+    outbox, so briefs that are rebuilt are not sent again."""
+    record = record or config.job_dir(spark, "sending_record", config.input_tag(tables))
+    return sending.send_briefs(write_briefs(spark, tables, report_date, outbox), sender, record, report_date)
+
+
 def brief_backfill(spark: SparkSession, tables: str, first: date = BACKFILL_FIRST, last: date = REPORT_DATE,
                    outbox: str | None = None,
                    model: inference.Model = inference.offline_narrative_model) -> DataFrame:

@@ -12,7 +12,7 @@ from briefkit import config
 from briefkit.functions.columns import is_not_relevant, lit_instant, strip_ws, utc_date
 from briefkit.operators import articles as ops
 from briefkit.operators import digest as dg
-from briefkit.operators import inference, relevance
+from briefkit.operators import inference, intake, relevance
 from briefkit.operators import replies as rp
 from briefkit.sources import responses as rs
 from briefkit.sources.tables import read_table
@@ -21,6 +21,7 @@ REPORT_TIME = datetime(2024, 6, 30, 12, 0, tzinfo=timezone.utc)
 DIGEST_FIRST = date(2024, 4, 2)
 SPAN_FIRST = date(2024, 4, 1)
 SPAN_LAST = date(2024, 6, 30)
+PREFILTER_SPLIT = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
 
 def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -156,7 +157,20 @@ def syndicated_titles(spark: SparkSession, tables: str) -> DataFrame:
     return ops.syndicated_titles(_t(spark, tables, "articles"))
 
 
+def refresh_articles(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Articles of landed responses that the articles table lacked.  Runs that
+    share a ``store`` add each article once; without one, this is a first run."""
+    return intake.refresh_articles(_t(spark, tables, "news_responses"), _t(spark, tables, "articles"),
+                                   store or config.run_dir(spark, "articles"))
+
 
 def relevance_prefilter(spark: SparkSession, tables: str) -> DataFrame:
     """Relevance score per article from a model fitted on past verdicts."""
     return relevance.relevance_prefilter(_t(spark, tables, "articles"), _t(spark, tables, "article_replies"))
+
+
+def prefilter_cutoff(spark: SparkSession, tables: str, split: datetime = PREFILTER_SPLIT, max_loss: float = 0.05,
+                     store: str | None = None) -> DataFrame:
+    """Scores of later articles under a model of earlier verdicts, and the cut-off that spares the most model calls."""
+    return relevance.prefilter_cutoff(_t(spark, tables, "judged_articles"), split, max_loss,
+                                      store or config.run_dir(spark, "prefilter"))

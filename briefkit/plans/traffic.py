@@ -15,6 +15,7 @@ from briefkit import config
 from briefkit.functions.cadence import calendar
 from briefkit.operators import inference
 from briefkit.operators import traffic as tr
+from briefkit.operators import visits
 from briefkit.operators.ordering import with_position
 from briefkit.sources import events as event_source
 from briefkit.sources.tables import read_table, table_path
@@ -175,3 +176,18 @@ def outbound_clicks(spark: SparkSession, tables: str, as_of: date = REPORT_DATE)
     """Click-throughs per linked host and window: which outlets and sites
     visitors leave for."""
     return tr.outbound_clicks(_events(spark, tables), as_of)
+
+
+def web_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per visit: start, length, pages and traffic source."""
+    return visits.web_sessions(_events(spark, tables))
+
+
+def visitor_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Visitors seen again in each week after their first."""
+    return visits.visitor_retention(_events(spark, tables))
+
+
+def traffic_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Spikes and drops of pages, countries and sources in the whole history."""
+    return visits.traffic_anomalies(_events(spark, tables))

@@ -93,6 +93,20 @@ ARTICLE_REPLIES = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+JUDGED_ARTICLES = T.StructType([
+    T.StructField("judged_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("reply", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 MESSAGES = T.StructType([
     T.StructField("message_id", T.LongType()),
     T.StructField("subscription_id", T.LongType()),
@@ -122,6 +136,7 @@ TABLES = {
     "articles": ARTICLES,
     "news_responses": NEWS_RESPONSES,
     "article_replies": ARTICLE_REPLIES,
+    "judged_articles": JUDGED_ARTICLES,
     "messages": MESSAGES,
     "subscriptions": SUBSCRIPTIONS,
     "allowed_senders": ALLOWED_SENDERS,
