@@ -27,6 +27,7 @@ DOCUMENT_END = 1
 GROUP_PIECES = 8_000
 _BATCH_BYTES = 16 << 20
 _WORDS_AT_ONCE = 2000
+_KNOWN_WORDS = 600_000    # words whose ids a Python process remembers
 _BETWEEN = "\0"
 
 
@@ -59,7 +60,26 @@ def _word_ids(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.nd
     return np.concatenate([np.zeros(0, np.uint32), *flat]), np.concatenate([np.zeros(0, np.int64), *lengths])
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _known_words(path: str) -> dict[str, bytes]:
+    """Ids of words that earlier batches and tasks of this process have encoded."""
+    return {}
+
+
+def _remembered_ids(words: list[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_word_ids``, but only words that are not ``known`` are encoded."""
+    parts = list(map(known.get, words))
+    new = [at for at, part in enumerate(parts) if part is None]
+    ids, lengths = _word_ids([words[at] for at in new], tokenizer)
+    data, ends = ids.tobytes(), 4 * np.cumsum(lengths)
+    for at, begin, end in zip(new, (ends - 4 * lengths).tolist(), ends.tolist()):
+        parts[at] = data[begin:end]
+    if len(known) < _KNOWN_WORDS:
+        known.update((words[at], parts[at]) for at in new if len(words[at]) < 50)
+    return np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+
+
+def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, each text closed by the end id, and where each text begins.
 
     The tokenizer splits at white space and drops it, so a text's ids are those
@@ -67,7 +87,7 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.nda
     """
     offsets, words = split_words(texts)
     words = words.dictionary_encode()
-    flat, lengths = _word_ids(words.dictionary.to_pylist(), tokenizer)
+    flat, lengths = _remembered_ids(words.dictionary.to_pylist(), tokenizer, {} if known is None else known)
     flat, lengths = np.append(np.uint32(DOCUMENT_END), flat), np.append(1, lengths)
     codes = np.insert(words.indices.to_numpy().astype(np.int64) + 1, offsets[1:], 0)
     ends = np.concatenate([[0], np.cumsum(lengths[codes])])
@@ -79,7 +99,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, longest: int = SEQUEN
     """``(doc_id, start, length, doc_tokens, ids)``: every document cut into pieces of
     at most ``longest`` ids; ``ids`` holds little-endian unsigned 32-bit numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        tokenizer, known = _tokenizer(tokenizer_file), _known_words(tokenizer_file)
         for whole in batches:
             sizes = pc.fill_null(pc.binary_length(whole.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BATCH_BYTES)) + 1
@@ -87,7 +107,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, longest: int = SEQUEN
                 if begin == end:
                     continue
                 batch = whole.slice(begin, end - begin)
-                ids, starts = token_ids(batch.column("text"), tokenizer)
+                ids, starts = token_ids(batch.column("text"), tokenizer, known)
                 tokens = np.diff(starts)
                 pieces = -(-tokens // longest)
                 owner = np.repeat(np.arange(len(tokens)), pieces)
