@@ -39,12 +39,11 @@ def words_of(text: Column) -> Column:
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array]:
     """Words of a column of texts inside a task: one flat array, and the offset
     at which the words of each text begin (one more offset than texts)."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
-    parts = pc.ascii_split_whitespace(texts)
+    parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     flat = parts.flatten()
     real = pc.greater(pc.binary_length(flat), 0)
     before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int64)])
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64)])
-    return before[ends], flat.filter(real)
+    words = flat.filter(real)
+    # Arrow lower-cases a slice of an array wrongly; the filtered words are an array of their own.
+    return before[ends], pc.ascii_lower(words) if lower else words
