@@ -84,10 +84,15 @@ def _keys(tokens: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes & ~np.uint64(1), mixed | np.uint64(1)
 
 
-def _range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range of the key space begins and ends in sorted ``keys``."""
-    edges = np.array([(n << 64) // ranges for n in range(1, ranges)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+def _key_ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the key ranges that sorted ``keys`` fall into, and where each begins, with the end.
+
+    Ranges without keys are left out: in a huge corpus there are more ranges
+    than a chunk has keys.
+    """
+    owner = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    numbers, starts = np.unique(owner, return_index=True)
+    return numbers.astype(np.int64), np.append(starts, len(keys))
 
 
 def _corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
@@ -103,10 +108,10 @@ def _corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
                 counts = np.concatenate([np.bincount(tokens, minlength=len(words)), counts])
                 keys, place = np.unique(keys, return_inverse=True)
                 counts = np.bincount(place, counts).astype(np.int64)
-                bounds = _range_bounds(keys, ranges)
+                numbers, bounds = _key_ranges(keys, ranges)
                 spans = list(zip(bounds[:-1], bounds[1:]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(ranges), pa.int32()), pa.array([chunk["chunk"]] * ranges), pa.array([chunk["role"]] * ranges, pa.int32()),
+                    [pa.array(numbers), pa.array([chunk["chunk"]] * len(numbers)), pa.array([chunk["role"]] * len(numbers), pa.int32()),
                      pa.array([keys[a:b].tobytes() for a, b in spans]), pa.array([_pack(counts[a:b]) for a, b in spans])],
                     ["range", "chunk", "role", "keys", "counts"])
 
@@ -128,9 +133,9 @@ def _corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
             "deleted": pa.array([_pack(part) if role == 1 else None for part, role in zip(np.split(deleted[place], ends), roles)], pa.binary()),
             "n_words": pa.array([known] + [0] * (len(blocks) - 1))})
 
-    asked = chunks.mapInArrow(ask, "range int, chunk bigint, role int, keys binary, counts binary")
+    asked = chunks.mapInArrow(ask, "range bigint, chunk bigint, role int, keys binary, counts binary")
     return asked.groupBy("range").applyInArrow(
-        answer, "chunk bigint, range int, role int, learned binary, deleted binary, n_words bigint")
+        answer, "chunk bigint, range bigint, role int, learned binary, deleted binary, n_words bigint")
 
 
 def _token_counts(chunk: dict, answers: pa.Table, deleted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
