@@ -4,8 +4,12 @@ Two views describe a document: its words, and its page data (language, source
 and the form of the page: length, lines, symbols, repetition).  One classifier
 per view learns from the labelled documents.  In each round, each of them labels
 the unlabelled documents it is sure of, and the other learns from those too.
-Finally the views are calibrated together on labelled documents that neither
-has seen, and every document is scored.
+How sure a view may be is measured on labelled documents that neither has seen;
+on these the views are also combined in the end, and every document is scored.
+
+Poor quality and toxicity show in different features, and a few toxic words in a
+long, well-written text would drown in one common verdict.  So each has its own
+pair of classifiers, and a document is good when it passes both.
 
 Only fitting uses a bounded sample; its bounds are parameters.
 """
@@ -42,6 +46,8 @@ class Sample:
 
 @dataclass(frozen=True)
 class Model:
+    """Both views of one question: is the quality good, or is the text harmless?"""
+
     words: np.ndarray
     page: np.ndarray
     mix: np.ndarray  # intercept, weight of the word view, weight of the page view
@@ -118,6 +124,23 @@ def _logit(view: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarr
     return _sums(view, weights) + weights[-1]
 
 
+def _inputs(logits: list[np.ndarray]) -> np.ndarray:
+    return np.stack([np.ones(len(logits[0])), *(np.clip(part, -8, 8) for part in logits)], 1)
+
+
+def calibrate(logits: list[np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Intercept and weights that turn ``logits`` into true chances: a small
+    logistic regression, fitted by Newton steps and drawn towards the mean."""
+    both = _inputs(logits)
+    prior = np.array([0, *[1 / len(logits)] * len(logits)])
+    mix = prior
+    for _ in range(30):
+        guess = _odds(both @ mix)
+        curve = (both * (guess * (1 - guess))[:, None]).T @ both + 1e-2 * np.eye(len(mix))
+        mix = mix - np.linalg.solve(curve, both.T @ (guess - target) + 1e-2 * (mix - prior))
+    return mix
+
+
 def co_train(words: tuple, page: tuple, target: np.ndarray, known: np.ndarray, spare: np.ndarray, how: Sample) -> Model:
     """Fit both views. ``known`` rows have a true ``target``; ``spare`` ones, a part
     of them, are kept for calibration; the rest of the rows are unlabelled."""
@@ -127,25 +150,22 @@ def co_train(words: tuple, page: tuple, target: np.ndarray, known: np.ndarray, s
     fitted = [fit_view(view, goal, rows, slots) for (view, slots), goal, rows in zip(views, goals, use)]
     for _ in range(how.rounds):
         for teacher, learner in ((0, 1), (1, 0)):
-            sure = _odds(_logit(views[teacher][0], fitted[teacher]))
+            logit = _logit(views[teacher][0], fitted[teacher])
+            sure = _odds(_inputs([logit]) @ calibrate([logit[spare]], target[spare]))
             new = ~known & (np.maximum(sure, 1 - sure) >= how.confidence)
             use[learner] = (known & ~spare) | new
             goals[learner] = np.where(new, sure > 0.5, target)
         fitted = [fit_view(view, goal, rows, slots) for (view, slots), goal, rows in zip(views, goals, use)]
-    both = np.stack([np.ones(len(target)), *(np.clip(_logit(view, weights), -8, 8) for (view, _), weights in zip(views, fitted))], 1)[spare]
-    mix = np.array([0, .5, .5])
-    for _ in range(30):  # Newton steps of a three-weight logistic regression
-        guess = _odds(both @ mix)
-        curve = (both * (guess * (1 - guess))[:, None]).T @ both + 1e-2 * np.eye(3)
-        mix = mix - np.linalg.solve(curve, both.T @ (guess - target[spare]) + 1e-2 * (mix - [0, .5, .5]))
-    return Model(fitted[0], fitted[1], mix)
+    return Model(*fitted, calibrate([_logit(view, weights)[spare] for (view, _), weights in zip(views, fitted)], target[spare]))
 
 
-def train(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> Model | None:
-    """Fit on documents drawn by a hash of the id; ``None`` without labelled documents."""
+def train(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> list[Model]:
+    """Models of quality and of harmlessness, fitted on documents drawn by a hash of
+    the id; none without labelled documents."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
     marked = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
-              .agg(F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")).alias("good")))
+              .agg(F.min((F.col("quality") == 1).cast("int")).alias("good"),
+                   F.min((F.coalesce("toxic", F.lit(0)) == 0).cast("int")).alias("harmless")))
     n_docs, n_labels = docs.count(), marked.count()
     ids = docs.select("doc_id", "text", "lang", "source").where(
         place < F.lit(int((how.labelled / max(n_labels, 1) + how.unlabelled / max(n_docs, 1)) * (1 << 20))))
@@ -157,19 +177,19 @@ def train(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> Model |
         for batch in batches:
             views = [[part.astype(np.int32) for part in np.split(slots, offsets[1:-1])] for offsets, slots in features(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), batch.column("good").cast(pa.int32()), *(pa.array(view, pa.list_(pa.int32())) for view in views)],
-                ["doc_id", "good", "words", "page"])
+                [batch.column("doc_id").cast(pa.int64()), *(batch.column(name).cast(pa.int32()) for name in ("good", "harmless")),
+                 *(pa.array(view, pa.list_(pa.int32())) for view in views)],
+                ["doc_id", "good", "harmless", "words", "page"])
 
-    rows = (drawn.mapInArrow(describe, "doc_id bigint, good int, words array<int>, page array<int>").toArrow()
+    rows = (drawn.mapInArrow(describe, "doc_id bigint, good int, harmless int, words array<int>, page array<int>").toArrow()
             .combine_chunks().sort_by("doc_id"))
-    good = pc.fill_null(rows["good"], -1).to_numpy()
-    if not (good >= 0).any():
-        return None
+    known = pc.is_valid(rows["good"]).to_numpy(zero_copy_only=False)
+    if not known.any():
+        return []
     words, page = ((np.concatenate([[0], np.cumsum(pc.list_value_length(rows[name]).to_numpy())]),
                     pc.list_flatten(rows[name]).to_numpy().astype(np.int64)) for name in ("words", "page"))
-    known = good >= 0
     spare = known & (np.cumsum(known) % 4 == 0) if known.sum() >= 8 else known
-    return co_train(words, page, good == 1, known, spare, how)
+    return [co_train(words, page, pc.fill_null(rows[name], 0).to_numpy() == 1, known, spare, how) for name in ("good", "harmless")]
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> DataFrame:
@@ -183,18 +203,17 @@ def score_documents(docs: DataFrame, labels: DataFrame, how: Sample = Sample())
     """
     added = ["word_score", "page_score", "score", "kept"]
     docs = docs.drop(*added)
-    model = train(docs, labels, how)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels, how))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
+        models = shared.value
         for batch in batches:
-            scores = np.full((3, batch.num_rows), 0.5)
-            if fitted is not None and batch.num_rows:
+            scores = np.full((3, batch.num_rows), 1.0 if models else 0.5)
+            if models and batch.num_rows:
                 words, page = features(batch)
-                logits = np.stack([_logit(words, fitted.words), _logit(page, fitted.page)])
-                scores[:2] = _odds(logits)
-                scores[2] = _odds(fitted.mix[0] + fitted.mix[1:] @ np.clip(logits, -8, 8))
+                for model in models:
+                    logits = [_logit(words, model.words), _logit(page, model.page)]
+                    scores *= _odds(np.stack([*logits, _inputs(logits) @ model.mix]))
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, scores), pa.array(scores[2] >= how.keep)],
                                              [*batch.schema.names, *added])
 

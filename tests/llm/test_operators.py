@@ -8,12 +8,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from briefkit.llm import (components, exact_dedup, language_model, mixture, packing, quality_classifier, quality_rules,
                           shards, simhash, url_filters, warc)
+from briefkit.llm.common import split_words
 
 GAP = r"[^\x20\x09-\x0D]+"
 
@@ -40,6 +42,15 @@ def groups_of(nodes, linked):
     return {node: find(node) for node in nodes}
 
 
+# --- words
+
+def test_words_of_a_slice_of_an_array():
+    texts = ["Ä EINS\tZwei", None, "", " x  Y\n", "ÉÉ tail A"] * 50
+    offsets, found = split_words(pa.array(["Before Ü"] * 7 + texts).slice(7), lower=True)
+    assert found.to_pylist() == [word for text in texts for word in words(lower(text))]
+    assert np.diff(offsets).tolist() == [len(words(text)) for text in texts]
+
+
 # --- components
 
 def test_components_of_chains_hubs_and_loops(spark):
@@ -366,6 +377,23 @@ def test_classifier_on_held_out_labels(spark):
     assert sum(row.kept == truth[row.doc_id] for row in unseen) > 0.97 * len(unseen)
 
 
+def test_insults_in_long_texts_are_found(spark):
+    """Long texts are of good quality, short ones are not; two made-up insults make a text toxic."""
+    drawn = np.random.default_rng(5)
+    docs, labels = [], []
+    for i in range(3000):
+        short, toxic = i % 6 == 0, i % 6 == 1
+        text = [f"w{int(n)}" for n in drawn.zipf(1.3, 8 if short else 400) % 3000] + ["grumph", "snarfle"] * toxic
+        docs.append((i, " ".join(text), "en", "s"))
+        labels.append((i, int(not short), int(toxic)))
+    scored = quality_classifier.score_documents(
+        spark.createDataFrame(docs, "doc_id bigint, text string, lang string, source string"),
+        spark.createDataFrame([row for row in labels if row[0] % 12 < 6], "doc_id bigint, quality int, toxic int")).collect()
+    unseen = [row for row in scored if row.doc_id % 12 >= 6]
+    assert sum(row.kept for row in unseen if row.doc_id % 6 == 1) < 0.03 * len(unseen) / 6
+    assert sum(row.kept for row in unseen if row.doc_id % 6 > 1) > 0.98 * len(unseen) * 4 / 6
+
+
 def test_classifier_without_labels_keeps_everything(spark, odd_documents):
     rows = quality_classifier.score_documents(odd_documents, spark.createDataFrame([], "doc_id bigint, quality int, toxic int")).collect()
     assert len(rows) == odd_documents.count() and all(row.kept and row.score == 0.5 for row in rows)
