@@ -7,6 +7,8 @@ folder's own retention rule removes them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,11 +41,22 @@ def words_of(text: Column) -> Column:
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array]:
     """Words of a column of texts inside a task: one flat array, and the offset
     at which the words of each text begin (one more offset than texts)."""
-    parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-    flat = parts.flatten()
-    real = pc.greater(pc.binary_length(flat), 0)
+    words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    words = words.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
     before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int64)])
-    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64)])
-    words = flat.filter(real)
+    words = words.filter(real)
     # Arrow lower-cases a slice of an array wrongly; the filtered words are an array of their own.
     return before[ends], pc.ascii_lower(words) if lower else words
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in slices of about ``most`` bytes of ``text``, which bounds
+    the memory of what is derived from them.  A longer text is not cut."""
+    for whole in batches:
+        sizes = pc.fill_null(pc.binary_length(whole.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+        for begin, end in zip([0, *cuts], [*cuts, whole.num_rows]):
+            if begin < end:
+                yield whole.slice(begin, end - begin)

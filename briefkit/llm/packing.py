@@ -15,12 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from briefkit.llm.common import corpus_table, split_words, stored
+from briefkit.llm.common import corpus_table, small_batches, split_words, stored
 
 SEQUENCE = 2048
 DOCUMENT_END = 1
@@ -100,24 +99,18 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, longest: int = SEQUEN
     at most ``longest`` ids; ``ids`` holds little-endian unsigned 32-bit numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _tokenizer(tokenizer_file), _known_words(tokenizer_file)
-        for whole in batches:
-            sizes = pc.fill_null(pc.binary_length(whole.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BATCH_BYTES)) + 1
-            for begin, end in zip([0, *cuts], [*cuts, whole.num_rows]):
-                if begin == end:
-                    continue
-                batch = whole.slice(begin, end - begin)
-                ids, starts = token_ids(batch.column("text"), tokenizer, known)
-                tokens = np.diff(starts)
-                pieces = -(-tokens // longest)
-                owner = np.repeat(np.arange(len(tokens)), pieces)
-                start = (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * longest
-                length = np.minimum(tokens[owner] - start, longest)
-                edges = np.append(starts[owner] + start, starts[-1]).astype(np.int32) * 4
-                data = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(length), pa.array(tokens[owner]), data],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"])
+        for batch in small_batches(batches, _BATCH_BYTES):
+            ids, starts = token_ids(batch.column("text"), tokenizer, known)
+            tokens = np.diff(starts)
+            pieces = -(-tokens // longest)
+            owner = np.repeat(np.arange(len(tokens)), pieces)
+            start = (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * longest
+            length = np.minimum(tokens[owner] - start, longest)
+            edges = np.append(starts[owner] + start, starts[-1]).astype(np.int32) * 4
+            data = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(length), pa.array(tokens[owner]), data],
+                ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briefkit.llm.common import corpus_table, split_words
+from briefkit.llm.common import corpus_table, small_batches, split_words
 
 WORD_BITS = 18
 PAGE_SLOTS = 1 << 12
@@ -174,7 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> list[Mo
         F.col("good").isNotNull() | (place < F.lit(int(how.unlabelled / max(n_docs, 1) * (1 << 20)))))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             views = [[part.astype(np.int32) for part in np.split(slots, offsets[1:-1])] for offsets, slots in features(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *(batch.column(name).cast(pa.int32()) for name in ("good", "harmless")),
@@ -207,9 +207,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, how: Sample = Sample())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = np.full((3, batch.num_rows), 1.0 if models else 0.5)
-            if models and batch.num_rows:
+            if models:
                 words, page = features(batch)
                 for model in models:
                     logits = [_logit(words, model.words), _logit(page, model.page)]

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briefkit.llm.common import corpus_table, split_words, stored
+from briefkit.llm.common import corpus_table, small_batches, split_words, stored
 from briefkit.llm.components import connected_components
 
 HASH_SEED = 42
@@ -65,7 +65,7 @@ def row_key() -> list[Column]:
 def with_fingerprint(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (a signed long) and the row key of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             marks = fingerprints(batch.column("text"), shingle).view(np.int64)
             kept = ["doc_id", "row_key", "row_check"]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(marks)], [*kept, "fingerprint"])
