@@ -159,20 +159,26 @@ def co_train(words: tuple, page: tuple, target: np.ndarray, known: np.ndarray, s
     return Model(*fitted, calibrate([_logit(view, weights)[spare] for (view, _), weights in zip(views, fitted)], target[spare]))
 
 
-def train(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> list[Model]:
-    """Models of quality and of harmlessness, fitted on documents drawn by a hash of
-    the id; none without labelled documents."""
+def draw_sample(docs: DataFrame, labels: DataFrame, how: Sample) -> DataFrame:
+    """Documents for fitting, drawn by a hash of the id, with ``good`` and ``harmless`` (NULL if unlabelled).
+
+    All documents without an id have the same hash, so they would come together or not at all; they stay out.
+    """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
     marked = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
               .agg(F.min((F.col("quality") == 1).cast("int")).alias("good"),
                    F.min((F.coalesce("toxic", F.lit(0)) == 0).cast("int")).alias("harmless")))
+    docs = docs.select("doc_id", "text", "lang", "source").where("doc_id is not null")
     n_docs, n_labels = docs.count(), marked.count()
-    ids = docs.select("doc_id", "text", "lang", "source").where(
+    ids = docs.where(
         place < F.lit(int((how.labelled / max(n_labels, 1) + how.unlabelled / max(n_docs, 1)) * (1 << 20))))
     near = marked.where(place < F.lit(int(how.labelled / max(n_labels, 1) * (1 << 20))))
-    drawn = ids.join(near, "doc_id", "left").where(
+    return ids.join(near, "doc_id", "left").where(
         F.col("good").isNotNull() | (place < F.lit(int(how.unlabelled / max(n_docs, 1) * (1 << 20)))))
 
+
+def train(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> list[Model]:
+    """Models of quality and of harmlessness, fitted on a sample; none without labelled documents."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             views = [[part.astype(np.int32) for part in np.split(slots, offsets[1:-1])] for offsets, slots in features(batch)]
@@ -181,7 +187,7 @@ def train(docs: DataFrame, labels: DataFrame, how: Sample = Sample()) -> list[Mo
                  *(pa.array(view, pa.list_(pa.int32())) for view in views)],
                 ["doc_id", "good", "harmless", "words", "page"])
 
-    rows = (drawn.mapInArrow(describe, "doc_id bigint, good int, harmless int, words array<int>, page array<int>").toArrow()
+    rows = (draw_sample(docs, labels, how).mapInArrow(describe, "doc_id bigint, good int, harmless int, words array<int>, page array<int>").toArrow()
             .combine_chunks().sort_by("doc_id"))
     known = pc.is_valid(rows["good"]).to_numpy(zero_copy_only=False)
     if not known.any():

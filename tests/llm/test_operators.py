@@ -399,6 +399,15 @@ def test_classifier_without_labels_keeps_everything(spark, odd_documents):
     assert len(rows) == odd_documents.count() and all(row.kept and row.score == 0.5 for row in rows)
 
 
+def test_documents_without_an_id_stay_out_of_the_sample(spark):
+    docs = spark.createDataFrame([(i if i < 100 else None, f"text {i}", "en", "s") for i in range(600)],
+                                 "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id bigint, quality int, toxic int")
+    drawn = quality_classifier.draw_sample(docs, labels, quality_classifier.Sample()).collect()
+    assert sorted((row.doc_id, row.good) for row in drawn if row.doc_id is not None) == [(i, 1 if i < 50 else None) for i in range(100)]
+    assert len(drawn) == 100
+
+
 def test_classifier_with_odd_labels(spark, odd_documents):
     labels = spark.createDataFrame([(i, i % 2 if i % 5 else None, None) for i in range(40)] + [(None, 1, 1), (3, 1, 0), (3, 1, 0)],
                                    "doc_id bigint, quality int, toxic int")
