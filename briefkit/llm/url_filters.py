@@ -9,6 +9,7 @@ else blocked if any member is blocked, else allowed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,12 +36,15 @@ RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block
          Rule("allow", "org", "/fr/"))
 
 _CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_ORIGIN = r"(?s)^[^/?#]*://[^/?#]*"
 
 
 def host_of(url: Column) -> Column:
     """What follows ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; empty without ``://``."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(host, _UPPER, _LOWER)
 
 
 def path_of(url: Column) -> Column:
@@ -56,9 +60,45 @@ def _matching(host: Column, path: Column, rules: tuple[Rule, ...], value: str) -
     return found
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the plan holds ``value`` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def address(url: Column) -> Column:
-    """An address without its fragment, which never reaches a server."""
-    return F.regexp_replace(url, r"(?s)#.*$", "")
+    """An address without its fragment, which never reaches a server, and with A-Z of
+    the scheme and host in lower case, since their case means nothing."""
+    origin = F.regexp_extract(url, _ORIGIN, 0)
+    return F.concat(F.translate(origin, _UPPER, _LOWER), F.regexp_replace(F.substr(url, F.length(origin) + 1), r"(?s)#.*$", ""))
+
+
+def _walked(path: Column) -> Column:
+    """``path`` with its steps ``.`` and ``..`` carried out."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(F.slice(steps, 2, 1 << 30), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
+def resolve(link: Column, page: Column) -> Column:
+    """The address that ``link`` means on the page at ``page``; NULL for a relative
+    link on a page whose own address has no ``://``."""
+    def joined(page: Column) -> Column:
+        origin, path = F.regexp_extract(page, _ORIGIN, 0), path_of(page)
+        return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+                .when(origin == "", F.lit(None))
+                .when(link.startswith("//"), F.concat(F.regexp_extract(origin, "^[^:]*:", 0), link))
+                .when(link.startswith("/"), F.concat(origin, link))
+                .when(link.startswith("?"), F.concat(origin, path, link))
+                .when(link.startswith("#"), page)
+                .otherwise(F.concat(origin, F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*$", "")), link)))
+
+    def tidy(url: Column) -> Column:
+        origin = F.regexp_extract(url, _ORIGIN, 0)
+        return _with(path_of(url), lambda path: F.concat(origin, _walked(path), F.substr(url, F.length(origin) + F.length(path) + 1)))
+
+    return _with(_with(page, joined), tidy)
 
 
 def alias_verdicts(links: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -83,12 +123,17 @@ def judge_urls(pages: DataFrame, redirects: DataFrame, rules: tuple[Rule, ...] =
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
 
     ``redirects(from_url, to_url)`` and the canonical links in the pages' html
-    connect addresses.  A NULL address, or one without ``://``, has an empty
+    connect addresses; relative canonical links count from the page's address or its
+    ``<base>``.  A NULL address, or one without ``://``, has an empty
     host and path, fits no rule and is allowed.  Repeated rows stay repeated;
     other columns are ignored; an empty table gives an empty result.
     """
     url = F.col("url")
-    canonical = (pages.select(url.alias("from_url"), F.regexp_extract(F.coalesce("html", F.lit("")), _CANONICAL, 1).alias("to_url"))
+    html = F.coalesce("html", F.lit(""))
+    base = F.regexp_extract(html, _BASE, 1)
+    canonical = (pages.select(url, html.alias("html"), F.regexp_extract(html, _CANONICAL, 1).alias("link")).where("link <> ''")
+                 .select("url", "link", F.when(base == "", url).otherwise(resolve(base, url)).alias("base"))
+                 .select(url.alias("from_url"), resolve(F.col("link"), F.col("base")).alias("to_url"))
                  .where(F.col("to_url").contains("://")))
     aliases = alias_verdicts(redirects.select("from_url", "to_url").unionByName(canonical), rules)
     judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"))

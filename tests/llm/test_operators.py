@@ -357,6 +357,29 @@ def test_blocks_reach_aliases_and_allows_come_first(spark):
     assert joined[2] == joined[3] == joined[5] == "allow" and joined[1] == "block"
 
 
+def test_links_resolve_as_in_a_browser(spark):
+    from urllib.parse import urljoin
+    pages = ["http://a.example/b/c/d?q=/x#f", "http://a.example", "https://a.example/b/"]
+    links = ["g", "./g", "g/", "/g", "//h.example/g", "?y", "g?y=http://z/..", "#s", "../g", "../../g/./k", "../../../g", ".", "..", "./",
+             "http://h.example/a/../b", "HTTP://h.example/x", "/a/b/..", "mailto:x"]
+    rows = spark.createDataFrame([(link, page) for page in pages for link in links], "link string, page string")
+    found = rows.select("link", "page", url_filters.address(url_filters.resolve(F.col("link"), F.col("page"))).alias("found")).collect()
+    for link, page, result in found:
+        expected = urljoin(page, link).split("#")[0].replace("HTTP:", "http:").replace("/a/../b", "/b")
+        assert result == expected, (link, page)
+
+
+def test_relative_canonical_links_and_the_case_of_hosts(spark):
+    rules = (url_filters.Rule("block", "bad.example", "/de/"),)
+    pages = [(1, "http://bad.example/print/5", "<link rel=canonical href='/de/5'>"), (2, "http://m.example/1", "<link rel=canonical href='//bad.example/de/6'>"),
+             (3, "http://m.example/2", "<base href='http://BAD.example/de/'><link rel=canonical href='7'>"), (4, "http://Mirror.example/X", None),
+             (5, "http://mirror.example/x", None), (6, "http://m.example/print/5", "<link rel=canonical href='/de/5'>")]
+    moves = [("http://mirror.EXAMPLE/X", "http://bad.example/de/9")]
+    found = url_filters.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string"),
+                                   spark.createDataFrame(moves, "from_url string, to_url string"), rules).collect()
+    assert {row.page_id: row.verdict for row in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow"}
+
+
 # --- quality classifier
 
 def test_classifier_on_held_out_labels(spark):
