@@ -140,12 +140,18 @@ def first_fit_decreasing(lengths: np.ndarray, room: int = SEQUENCE) -> tuple[np.
 
 
 def pack(pieces: DataFrame, room: int = SEQUENCE, group_pieces: int = GROUP_PIECES, seed: int = 11) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to written ``pieces`` with a ``length``.
+    """Add ``sequence_id`` and ``offset`` to ``pieces`` with a ``length``.
 
     Groups are drawn by a seeded hash of document and start, so a rerun packs alike.
+    Pieces that agree in these would all share a group; a group that grows too large
+    by them is split by a random number written with each piece.
     """
+    pieces = stored(pieces.withColumn("draw", F.rand(seed)), "packing-pieces")
     groups = pieces.count() // group_pieces + 1
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)))
+    hashed = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)))
+    parts = hashed.groupBy("group").agg(F.expr(f"count(1) div {2 * group_pieces} + 1").alias("parts"))
+    dealt = (hashed.join(F.broadcast(parts), "group")
+             .withColumn("group", F.col("group") + groups * F.floor(F.col("draw") * F.col("parts"))).drop("draw", "parts"))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -153,7 +159,7 @@ def pack(pieces: DataFrame, room: int = SEQUENCE, group_pieces: int = GROUP_PIEC
         sequence = (table["group"].to_numpy() << 32) + bins
         return table.drop(["group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offsets))
 
-    fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema]
+    fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.drop("draw").schema]
     return dealt.groupBy("group").applyInArrow(run, ", ".join([*fields, "sequence_id bigint", "offset bigint"]))
 
 
@@ -163,7 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     NULL and empty texts are the end id alone.  Repeated rows are packed as
     often as they occur, other columns are ignored, and an empty table gives an empty result.
     """
-    return pack(stored(tokenised_pieces(docs, tokenizer_file), "packing-pieces"))
+    return pack(tokenised_pieces(docs, tokenizer_file))
 
 
 def default_tokenizer() -> str:
@@ -173,4 +179,4 @@ def default_tokenizer() -> str:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens, with a checksum of each piece's ids."""
     pieces = tokenised_pieces(corpus_table(spark, tables, "documents"), default_tokenizer())
-    return pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "packing-pieces"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -222,6 +222,17 @@ def test_first_fit_decreasing_takes_the_first_open_bin():
     assert bins.tolist() == expected.tolist()
 
 
+def test_pieces_with_equal_keys_are_dealt_into_bounded_groups(spark):
+    pieces = [(None, 0, 2048)] * 3000 + [(i, 0, 5 + i % 7) for i in range(1000)]
+    packed = packing.pack(spark.createDataFrame(pieces, "doc_id bigint, start bigint, length bigint"), group_pieces=100).collect()
+    assert Counter((row.doc_id, row.start, row.length) for row in packed) == Counter(pieces)
+    assert max(Counter(row.sequence_id >> 32 for row in packed).values()) <= 300
+    load = Counter()
+    for row in packed:
+        load[row.sequence_id] += row.length
+    assert max(load.values()) <= 2048
+
+
 # --- quality rules
 
 def test_measurements(odd_documents, odd_rows):
