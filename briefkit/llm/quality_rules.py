@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briefkit.llm.common import corpus_table, words_of
+from briefkit.llm.common import corpus_table, stored, words_of
 
 #: Rule name and the condition under which a document fails it.  The position is the bit.
 RULES: dict[str, str] = {
@@ -99,7 +99,13 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Measurements of every document, the base policy's verdict, and the current policy's."""
-    entries = ledger(corpus_table(spark, tables, "documents"))
-    return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          (~passes("base")).alias("base_failed"), passes("2").alias("kept"), "failures")
+    """Measurements of every document, the base policy's verdict, and the current policy's.
+
+    ``rule_effects`` is the same in every row: what each rule of the current policy
+    removes from the whole table, read from the stored ledger.
+    """
+    entries = stored(ledger(corpus_table(spark, tables, "documents")), "quality-ledger")
+    effects = ablation(entries, "2").agg(F.sort_array(F.collect_list(F.struct("rule", "failed", "removed_alone"))).alias("rule_effects"))
+    return entries.crossJoin(F.broadcast(effects)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~passes("base")).alias("base_failed"), passes("2").alias("kept"), "failures", "rule_effects")

@@ -258,6 +258,16 @@ def test_ablation_counts_what_each_rule_removes_alone(odd_documents):
         assert found.removed_alone == sum(r == bit for r in rows)
 
 
+def test_judged_documents_tell_what_each_rule_removes(spark, odd_documents, tmp_path):
+    odd_documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = quality_rules.judged_documents(spark, str(tmp_path)).collect()
+    assert len(rows) == odd_documents.count()
+    expected = []
+    for bit, rule in enumerate(quality_rules.RULES):
+        expected.append((rule, sum(row.failures >> bit & 1 for row in rows), sum(row.failures == 1 << bit for row in rows)))
+    assert all([tuple(effect) for effect in row.rule_effects] == sorted(expected) for row in rows)
+
+
 # --- shards
 
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
