@@ -36,10 +36,10 @@ def turn_sequences(conversations: DataFrame) -> DataFrame:
     Rows without a ``conv_id`` belong to no conversation and are left out.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    rows = conversations.where("conv_id is not null").select(
+    rows = stored(conversations.where("conv_id is not null").select(
         "conv_id", "turn", F.substring(role, 1, 64).alias("role_start"), F.substring(text, 1, 64).alias("text_start"),
         F.xxhash64(F.lit(1), role, text).alias("mark_a"), F.xxhash64(F.lit(2), role, text).alias("mark_b"),
-        F.size(words_of(text)).cast("bigint").alias("words"))
+        F.size(words_of(text)).cast("bigint").alias("words")), "trie-digests")
     order = ["conv_id", F.col("turn").asc_nulls_first(), "role_start", "text_start", "mark_a", "mark_b"]
     # Numbered by range, so that no task holds more than a range even of a single conversation.
     placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -47,7 +47,7 @@ def packed_scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     filled = np.zeros((-(-len(rows) // fields) * fields, rows.shape[1]), np.int64)
     filled[:len(rows)] = rows + bias
     places = np.array([1 << (width * field) for field in range(fields)], np.int64 if number is np.float64 else object)
-    wide = (filled.reshape(-1, fields, rows.shape[1]) * places[:, None]).sum(axis=1).astype(number)
+    wide = (filled.reshape(len(filled) // fields, fields, rows.shape[1]) * places[:, None]).sum(axis=1).astype(number)
     rest = anchors.astype(number) @ wide.T
     scores = np.empty((len(anchors), len(wide), fields), np.float64 if number is np.float64 else np.int64)
     for field in range(fields - 1, 0, -1):
