@@ -34,6 +34,7 @@ SPACE = "▁"          # stands for a space in pieces
 _KNOWN_UNITS = 600_000    # units whose ids a Python process remembers
 _KNOWN_PAIRS = 400_000
 _LONGEST_KNOWN = 40
+_IDS_AT_ONCE = 1 << 20
 _UNKNOWN = " ⁇ "
 
 
@@ -167,9 +168,9 @@ class PieceModel(dict):
             ids[begins[~control]] += len(self.control)
             begins, ends = begins[control] + 1, ends[control]
         parts = self.text_of.take(pa.array(ids))
-        ends = np.concatenate([[0], np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64)])[starts]
-        data = b"".join(parts.to_pylist())
-        texts = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        _, ends, data = parts.buffers()
+        ends = np.frombuffer(ends, np.int32)[starts]
+        texts = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(ends), data])
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
@@ -210,10 +211,13 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            counts = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
-            starts = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-            texts = model.decode(batch.column("ids").flatten().to_numpy(zero_copy_only=False), starts)
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), texts], [*kept, "text"])
+            counts = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _IDS_AT_ONCE)) + 1
+            for begin, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                some = batch.slice(begin, end - begin)
+                starts = np.concatenate([[0], np.cumsum(counts[begin:end])])
+                texts = model.decode(some.column("ids").flatten().to_numpy(zero_copy_only=False), starts)
+                yield pa.RecordBatch.from_arrays([*(some.column(name) for name in kept), texts], [*kept, "text"])
 
     fields = [f"`{name}` {encoded.schema[name].dataType.simpleString()}" for name in kept]
     return encoded.select(*kept, "ids").mapInArrow(run, ", ".join([*fields, "text string"]))
