@@ -10,6 +10,7 @@ follows (sender address, command) is a JVM-side expression.
 from __future__ import annotations
 
 import email
+import email.message
 import re
 import sys
 from email.parser import BytesHeaderParser
@@ -27,36 +28,41 @@ COMMANDS = ("daily", "weekly", "fortnightly")
 _FOLD = re.compile(r"\r?\n(?=[ \t])")
 
 
+def _valid(text: str) -> str:
+    """``text`` without half character pairs, which no column can hold."""
+    return text.encode("utf-8", errors="ignore").decode("utf-8")
+
+
 def _header_text(raw: bytes | None) -> str | None:
     if raw is None:
         return None
-    value = BytesHeaderParser().parsebytes(bytes(raw)).get("From")
-    if value is None:
+    try:
+        value = BytesHeaderParser().parsebytes(bytes(raw)).get("From")
+        return None if value is None else _FOLD.sub("", _valid(str(value)))
+    except Exception:  # mail comes from anyone: what the parser cannot read has no sender
         return None
-    if not isinstance(value, str):
-        value = str(value)
-    return _FOLD.sub("", value)
 
 
-def _decode(payload: bytes | None, charset: str | None) -> str:
+def _decode(part: email.message.Message) -> str:
+    payload = part.get_payload(decode=True)
     if payload is None:
         return ""
     try:
-        return payload.decode(charset or "utf-8", errors="ignore")
-    except (LookupError, ValueError):  # unknown, or a codec that does not make text
+        return _valid(payload.decode(part.get_content_charset() or "utf-8", errors="ignore"))
+    except Exception:  # an unknown charset, one that makes no text, or a codec that fails on these bytes
         return payload.decode("utf-8", errors="ignore")
 
 
 def _body_text(raw: bytes | None) -> str | None:
     if raw is None:
         return None
-    msg = email.message_from_bytes(bytes(raw))
-    if msg.is_multipart():
-        return "".join(
-            _decode(part.get_payload(decode=True), part.get_content_charset())
-            for part in msg.walk()
-            if part.get_content_type() == "text/plain")
-    return _decode(msg.get_payload(decode=True), msg.get_content_charset())
+    try:
+        msg = email.message_from_bytes(bytes(raw))
+        if msg.is_multipart():
+            return "".join(_decode(part) for part in msg.walk() if part.get_content_type() == "text/plain")
+        return _decode(msg)
+    except Exception:  # nested too deeply, or broken in a way that the parser does not expect
+        return ""
 
 
 @F.pandas_udf(T.StringType())
@@ -69,7 +75,8 @@ def mail_from_header(raw: pd.Series) -> pd.Series:
 def mail_body(raw: pd.Series) -> pd.Series:
     """Plain-text body: every text/plain part of a multipart message joined
     with no separator, or the single payload whatever its type; declared
-    charset, else UTF-8 (also for unknown charsets); bad bytes dropped."""
+    charset, else UTF-8 (also for unknown charsets); bad bytes dropped.
+    No mail can end a job: one that cannot be parsed has an empty body."""
     return raw.map(_body_text)
 
 

@@ -108,12 +108,13 @@ def apply_reply_commands_to(spark: SparkSession, tables: str, state: str) -> Dat
     """
     commands_dir, consumed_dir, subs_dir = f"{state}/commands", f"{state}/consumed", f"{state}/subscriptions"
     messages = _t(spark, tables, "messages")
-    done = versions.versions(spark, consumed_dir)
+    last = versions.latest(spark, subs_dir)
+    number = 0 if last is None else last + 1
+    # A run that stopped before its last write did not count: this one reads its messages again.
+    done = [v for v in versions.versions(spark, consumed_dir) if v < number]
     if done:
         seen = spark.read.schema(CONSUMED).parquet(*[versions.version_path(consumed_dir, v) for v in done])
         messages = messages.join(seen, "message_id", "left_anti")
-    last = versions.latest(spark, subs_dir)
-    number = 0 if last is None else last + 1
     held_number = versions.latest(spark, commands_dir, before=number)
     held = (spark.createDataFrame([], cd.COMMANDS_IN_FORCE) if held_number is None
             else spark.read.schema(cd.COMMANDS_IN_FORCE).parquet(versions.version_path(commands_dir, held_number)))
