@@ -30,7 +30,7 @@ def ticket(seed: int) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{WORD_GAP}|{WORD_GAP}$", "")
+    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), rf"^{WORD_GAP}|{WORD_GAP}\z", "")
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, WORD_GAP))).cast("bigint")
 
 

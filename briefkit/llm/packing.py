@@ -24,7 +24,7 @@ from briefkit.llm.common import corpus_table, small_batches, split_words, stored
 SEQUENCE = 2048
 DOCUMENT_END = 1
 GROUP_PIECES = 8_000
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 8 << 20
 _WORDS_AT_ONCE = 2000
 _KNOWN_WORDS = 600_000    # words whose ids a Python process remembers
 _BETWEEN = "\0"
@@ -149,9 +149,9 @@ def pack(pieces: DataFrame, room: int = SEQUENCE, group_pieces: int = GROUP_PIEC
     pieces = stored(pieces.withColumn("draw", F.rand(seed)), "packing-pieces")
     groups = pieces.count() // group_pieces + 1
     hashed = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)))
-    parts = hashed.groupBy("group").agg(F.expr(f"count(1) div {2 * group_pieces} + 1").alias("parts"))
-    dealt = (hashed.join(F.broadcast(parts), "group")
-             .withColumn("group", F.col("group") + groups * F.floor(F.col("draw") * F.col("parts"))).drop("draw", "parts"))
+    parts = hashed.groupBy("group").agg(F.expr(f"count(1) div {2 * group_pieces} + 1").alias("parts")).where("parts > 1")
+    dealt = (hashed.join(parts, "group", "left")
+             .withColumn("group", F.col("group") + groups * F.coalesce(F.floor(F.col("draw") * F.col("parts")), F.lit(0))).drop("draw", "parts"))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])

@@ -145,9 +145,10 @@ def near_links(marks: DataFrame, radius: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(links[:, i].copy().view(np.int64)) for i in (0, 1)], ["a", "b"])
 
     fan_out = sum(len(_flips([b for b in range(64) if b not in free], radius // 2)) for free in halves)
-    tasks = max(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                distinct.count() * fan_out // _ROWS_PER_TASK + 1)
-    return (distinct.mapInArrow(send, "half tinyint, value bigint, fingerprint bigint")
+    count = distinct.count()
+    tasks = max(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), count * fan_out // _ROWS_PER_TASK + 1)
+    # The stored fingerprints fill few files; their many meeting values are made by more tasks.
+    return (distinct.repartition(count * fan_out // _ROWS_PER_TASK + 1, "fingerprint").mapInArrow(send, "half tinyint, value bigint, fingerprint bigint")
             .repartition(tasks, "half", "value").mapInArrow(meet, "a bigint, b bigint"))
 
 

@@ -27,6 +27,7 @@ from briefkit.sources.files import open_path
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+_READ_BYTES = 8 << 20       # compressed frames read by one task
 REVISIT_BYTES = 1000       # shorter payloads are stored again: a revisit record would save nothing
 _SEEK_FRAME, _SEEK_END = 0x184D2A5E, 0x8F92EAB1
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -184,7 +185,8 @@ def read_archives(index: DataFrame, payload: bool = True) -> DataFrame:
 
     frames = (index.groupBy("bundle", "frame_start", "frame_bytes")
               .agg(F.collect_list(F.struct("page_id", "offset", "length")).alias("records")))
-    return frames.mapInArrow(read, schema)
+    size = index.select("bundle", "frame_start", "frame_bytes").distinct().agg(F.sum("frame_bytes")).first()[0] or 0
+    return frames.repartition(size // _READ_BYTES + 1, "bundle", "frame_start").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

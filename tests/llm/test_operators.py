@@ -447,9 +447,30 @@ def test_documents_without_an_id_stay_out_of_the_sample(spark):
     docs = spark.createDataFrame([(i if i < 100 else None, f"text {i}", "en", "s") for i in range(600)],
                                  "doc_id bigint, text string, lang string, source string")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id bigint, quality int, toxic int")
-    drawn = quality_classifier.draw_sample(docs, labels, quality_classifier.Sample()).collect()
-    assert sorted((row.doc_id, row.good) for row in drawn if row.doc_id is not None) == [(i, 1 if i < 50 else None) for i in range(100)]
-    assert len(drawn) == 100
+    drawn = quality_classifier.draw_sample(docs, labels, quality_classifier.Training()).collect()
+    assert sorted((row.doc_id, row.good) for row in drawn) == [(i, 1) for i in range(50)]
+
+
+def test_one_view_teaches_the_other(spark):
+    """Only the source tells good from bad in the labelled documents; two words that
+    only occur in the others must then be learned from what the page view says."""
+    drawn = np.random.default_rng(8)
+    rows = []
+    for i in range(3000):
+        good = i % 2 == 0
+        plain = [f"w{int(n)}" for n in drawn.integers(0, 50, 30)]
+        rows.append((i, " ".join(plain + (["sunny" if good else "gloomy"] if i >= 600 else [])), "en", "press" if good else "spam"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0), 0) for i in range(600)], "doc_id bigint, quality int, toxic int")
+    unseen = spark.createDataFrame([(1, "w1 w2 sunny", "en", None), (2, "w1 w2 gloomy", "en", None)], docs.schema)
+
+    def text_scores(rounds):
+        how = quality_classifier.Training(rounds=rounds, confidence=0.9)
+        scored = quality_classifier.score_documents(docs.unionByName(unseen.withColumn("doc_id", F.col("doc_id") + 10 ** 6)), labels, how)
+        return [row.text_score for row in scored.where("doc_id > 1000000").orderBy("doc_id").collect()]
+
+    before, after = text_scores(0), text_scores(1)
+    assert abs(before[0] - before[1]) < 0.05 and after[0] - after[1] > 0.3
 
 
 def test_classifier_with_odd_labels(spark, odd_documents):
@@ -459,6 +480,12 @@ def test_classifier_with_odd_labels(spark, odd_documents):
     assert len(rows) == odd_documents.count() and all(0 <= row.score <= 1 for row in rows)
 
 
+def test_word_count_keeps_rare_line_separators(spark):
+    texts = ["foo bar \u2028", "foo bar \u0085", "foo\u2028", " a b\n", "\n", None, "x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", mixture.word_count(F.col("text")).alias("n")).collect()
+    assert [row.n for row in sorted(rows)] == [len(words(text)) for text in texts] == [3, 3, 1, 2, 0, 0, 1]
+
+
 # --- all operators
 
 def test_empty_tables_give_empty_results(spark, no_documents, tokenizer_file):
