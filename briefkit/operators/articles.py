@@ -31,6 +31,7 @@ from briefkit.operators.ordering import with_position
 
 _ALNUM = r"[\p{L}\p{N}]"
 
+LISTED = 1000  # longest list of terms or outlets that is written into a plan
 TEXT_FIELDS = ("title", "description", "content")
 
 
@@ -143,20 +144,25 @@ def term_matches(articles: DataFrame, terms: DataFrame, *carried: Column) -> Dat
 
 
 def on_topic(articles: DataFrame, terms: DataFrame, domains: DataFrame) -> DataFrame:
-    """Articles of a trusted outlet that mention a watched term, with all their
-    columns.  Both lookups are lists that people keep by hand; each becomes one
-    array, and the articles are read once and not shuffled."""
+    """Articles of a trusted outlet that mention a watched term, with all their columns.
+
+    Lists of up to ``LISTED`` terms and outlets become arrays, and the articles are
+    read once and not shuffled.  Longer ones are joined.
+    """
     watched = topic_terms(terms)
-    shape = watched.agg(
-        F.max(F.when(F.col("regular"), F.col("words"))).alias("words"), F.collect_set("term").alias("terms"),
-        F.array_sort(F.collect_set(F.when(~F.col("regular"), F.col("length")))).alias("spans")).first()
-    hosts = [row.match for row in outlet_entries(domains).select("match").distinct().collect()]
-    if not shape["terms"] or not hosts:
+    listed = watched.limit(LISTED + 1).collect()
+    hosts = [row.match for row in outlet_entries(domains).select("match").distinct().limit(LISTED + 1).collect()]
+    if not listed or not hosts:
         return articles.limit(0)
+    if max(len(listed), len(hosts)) > LISTED:
+        return (articles.join(filter_domains(articles, domains), "article_id", "left_semi")
+                .join(term_matches(articles, terms), "article_id", "left_semi"))
+    longest = max((row.words for row in listed if row.regular), default=0)
+    spans = sorted({row.length for row in listed if not row.regular})
     host = url_host(F.col("url"))
     from_outlet = F.arrays_overlap(host_suffixes(host), F.array(*map(F.lit, hosts)))
-    listed = F.array(*map(F.lit, shape["terms"]))
-    mentions = [F.arrays_overlap(term_candidates(F.col(c), shape["words"] or 0, list(shape["spans"])), listed) for c in TEXT_FIELDS]
+    wanted = F.array(*(F.lit(row.term) for row in listed))
+    mentions = [F.arrays_overlap(term_candidates(F.col(c), longest, spans), wanted) for c in TEXT_FIELDS]
     found = mentions[0]
     for mention in mentions[1:]:
         found = found | mention

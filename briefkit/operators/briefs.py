@@ -190,7 +190,12 @@ def read_recipients(spark: SparkSession, outbox: str, first: date, last: date) -
             .select(*ADDRESS_COLUMNS))
 
 
+def read_sections(spark: SparkSession, outbox: str, first: date, last: date) -> DataFrame:
+    """Stored sections, one row per report date first..last."""
+    sections = _stored_table(spark, f"{outbox}/sections", SECTIONS).where(F.col("report_date").between(F.lit(first), F.lit(last)))
+    return sections.select(*SECTION_COLUMNS)
+
+
 def read_outbox(spark: SparkSession, outbox: str, first: date, last: date) -> DataFrame:
     """Stored briefs of report dates first..last (partition-pruned)."""
-    sections = _stored_table(spark, f"{outbox}/sections", SECTIONS).where(F.col("report_date").between(F.lit(first), F.lit(last)))
-    return join_sections(read_recipients(spark, outbox, first, last), sections.select(*SECTION_COLUMNS))
+    return join_sections(read_recipients(spark, outbox, first, last), read_sections(spark, outbox, first, last))

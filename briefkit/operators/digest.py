@@ -129,7 +129,7 @@ def news_digest_by_day(articles: DataFrame, terms: DataFrame, domains: DataFrame
 def build_digest(articles: DataFrame, replies: DataFrame, first: date, last: date) -> DataFrame:
     """``(day, items, digest)`` per UTC publication day first..last from
     every article whose reply in force is relevant."""
-    dated = articles.withColumn("day", utc_date(F.col("published_at")))
+    dated = articles.select(*DIGEST_FIELDS).withColumn("day", utc_date(F.col("published_at")))
     calendar = articles.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     return assemble(relevant_items(dated, replies, by=("day",)), by=("day",), groups=calendar)

@@ -129,6 +129,11 @@ def offline_narrative_model(prompts: list[str], max_tokens: int) -> list[str]:
     return ["Summary " + hashlib.md5(p.encode("utf-8")).hexdigest() for p in prompts]
 
 
+def one_word_model(prompts: list[str], max_tokens: int) -> list[str]:
+    """Stand-in that answers every prompt alike, so that every article counts as relevant."""
+    return ["Summary."] * len(prompts)
+
+
 # Python workers may not have this package installed; ship this module's
 # functions (the runner and the offline models) by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

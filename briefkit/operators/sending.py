@@ -29,7 +29,7 @@ from briefkit.sources.files import read_small, write_small
 
 Sender = Callable[[str, dict], bool]
 RECORD = T.StructType([T.StructField("subscription_id", T.LongType()), T.StructField("report_date", T.DateType()),
-                       T.StructField("recipients", T.ArrayType(T.StringType()))])
+                       T.StructField("recipients", T.ArrayType(T.StringType())), T.StructField("edition", T.LongType())])
 _BATCH = 500
 
 
@@ -43,7 +43,8 @@ def delivery_key(report_date: date, subscription_id: int) -> str:
 
 
 def sending_record(spark: SparkSession, record: str, report_date: date) -> DataFrame:
-    """Briefs of ``report_date`` that a sender accepted, with their recipients."""
+    """Briefs of ``report_date`` that a sender accepted, with their recipients
+    and, where the briefs had one, the ``edition`` that was sent."""
     folder = f"{record}/{report_date.isoformat()}"
     if not versions.exists(spark, folder):
         return spark.createDataFrame([], RECORD)
@@ -60,13 +61,17 @@ def _taken(sender: Sender, key: str, brief: dict) -> bool:
         return False
 
 
+def waiting(briefs: DataFrame, record: str, report_date: date) -> DataFrame:
+    """``briefs`` of ``report_date`` with an address that the record does not hold."""
+    return (briefs.where(F.exists("recipients", lambda address: address.isNotNull()))
+            .join(sending_record(briefs.sparkSession, record, report_date), "subscription_id", "left_anti"))
+
+
 def send_briefs(briefs: DataFrame, sender: Sender, record: str, report_date: date) -> DataFrame:
     """Hand over the ``briefs`` of ``report_date`` that the record does not hold
     and that have an address, and return the date's record."""
     spark = briefs.sparkSession
     folder = f"{record}/{report_date.isoformat()}"
-    waiting = (briefs.where(F.exists("recipients", lambda address: address.isNotNull()))
-               .join(sending_record(spark, record, report_date), "subscription_id", "left_anti"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -79,13 +84,13 @@ def send_briefs(briefs: DataFrame, sender: Sender, record: str, report_date: dat
                 taken = [row for row in rows if row["subscription_id"] not in done
                          and _taken(sender, delivery_key(report_date, row["subscription_id"]), row)]
                 lines = [json.dumps({"subscription_id": row["subscription_id"], "report_date": report_date.isoformat(),
-                                     "recipients": row["recipients"]}) for row in taken]
+                                     "recipients": row["recipients"], "edition": row.get("edition")}) for row in taken]
                 if lines:
                     write_small(path, "\n".join([*before, *lines]).encode())
                 yield pa.RecordBatch.from_pydict({"sent": pa.array([len(taken)], pa.int64())})
 
     # Sorted, so a repeated task forms the same batches and finds what the first attempt recorded.
-    waiting.sortWithinPartitions("subscription_id").mapInArrow(run, "sent bigint").agg(F.sum("sent")).collect()
+    waiting(briefs, record, report_date).sortWithinPartitions("subscription_id").mapInArrow(run, "sent bigint").agg(F.sum("sent")).collect()
     return sending_record(spark, record, report_date)
 
 

@@ -12,7 +12,7 @@ from briefkit import config
 from briefkit.functions.columns import is_not_relevant, lit_instant, strip_ws, utc_date
 from briefkit.operators import articles as ops
 from briefkit.operators import digest as dg
-from briefkit.operators import inference, intake, relevance
+from briefkit.operators import inference, intake, relevance, stories
 from briefkit.operators import replies as rp
 from briefkit.sources import responses as rs
 from briefkit.sources.tables import read_table
@@ -111,11 +111,13 @@ def news_digest_by_day(spark: SparkSession, tables: str, first: date = DIGEST_FI
 
 def daily_news_run(spark: SparkSession, tables: str, as_of_ts: datetime = REPORT_TIME,
                    model: inference.Model = inference.offline_summary_model, limit: int | None = 40,
-                   store: str | None = None) -> DataFrame:
+                   store: str | None = None, articles: DataFrame | None = None) -> DataFrame:
     """The articles of one report with their replies; the model is asked about
     those without a usable one.  Its replies are kept, so a later run asks only
-    about new articles and about failed calls.  ``digest_of_run`` makes the text."""
-    chosen = (dg.digest_articles(_t(spark, tables, "articles").where(F.col("fetched_at") <= lit_instant(as_of_ts)),
+    about new articles and about failed calls.  ``digest_of_run`` makes the text.
+    ``articles`` takes the place of the landed table, for instance with added rows."""
+    articles = _t(spark, tables, "articles") if articles is None else articles
+    chosen = (dg.digest_articles(articles.where(F.col("fetched_at") <= lit_instant(as_of_ts)),
                                  _t(spark, tables, "topic_terms"), _t(spark, tables, "outlet_domains"), as_of_ts, limit))
     path = config.run_dir(spark, "daily_news_run")
     chosen.write.parquet(path)
@@ -132,9 +134,16 @@ def daily_news_run(spark: SparkSession, tables: str, as_of_ts: datetime = REPORT
         (reply.isNotNull() & ~F.coalesce(is_not_relevant(reply), F.lit(True))).alias("relevant"), "title", "published_at")
 
 
-def news_run(spark: SparkSession, tables: str) -> DataFrame:
-    """The day's articles with their replies, after the model was asked where needed."""
-    return daily_news_run(spark, tables).drop("title", "published_at")
+def news_run(spark: SparkSession, tables: str, as_of_ts: datetime = REPORT_TIME, digests: str | None = None) -> DataFrame:
+    """The day's articles with their replies, after the model was asked where needed.
+    The digest of the relevant ones is stored below ``digests``, in a folder per report date."""
+    digests = digests or config.job_dir(spark, "news_digests", config.input_tag(tables))
+    path = config.run_dir(spark, "daily_news_run")
+    run = daily_news_run(spark, tables, as_of_ts)
+    run.write.parquet(path)
+    run = spark.read.schema(run.schema).parquet(path)
+    dg.digest_of_run(run).write.mode("overwrite").parquet(f"{digests}/{as_of_ts.date().isoformat()}")
+    return run.drop("title", "published_at")
 
 
 def term_mentions_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,6 +166,11 @@ def syndicated_titles(spark: SparkSession, tables: str) -> DataFrame:
     return ops.syndicated_titles(_t(spark, tables, "articles"))
 
 
+def story_clusters(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
+    """Copies of one story across outlets, grouped, so that each story is read once."""
+    return stories.story_clusters(_t(spark, tables, "articles"), threshold)
+
+
 def refresh_articles(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Articles of landed responses that the articles table lacked.  Runs that
     share a ``store`` add each article once; without one, this is a first run."""
