@@ -13,9 +13,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from briefkit.llm import (components, exact_dedup, language_model, mixture, packing, quality_classifier, quality_rules,
+from briefkit.llm import (exact_dedup, language_model, mixture, packing, quality_classifier, quality_rules,
                           shards, simhash, url_filters, warc)
 from briefkit.llm.common import split_words
+from briefkit.operators import components
 
 GAP = r"[^\x20\x09-\x0D]+"
 
