@@ -51,7 +51,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Ar
     return before[ends], pc.ascii_lower(words) if lower else words
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """All rows of ``batches`` in slices of about ``most`` bytes of ``text``, which bounds
     the memory of what is derived from them.  A longer text is not cut."""
     for whole in batches:

@@ -24,9 +24,9 @@ from briefkit.llm.common import corpus_table, small_batches, split_words, stored
 SEQUENCE = 2048
 DOCUMENT_END = 1
 GROUP_PIECES = 8_000
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _WORDS_AT_ONCE = 2000
-_KNOWN_WORDS = 600_000    # words whose ids a Python process remembers
+_KNOWN_WORDS = 300_000    # words whose ids a Python process remembers
 _BETWEEN = "\0"
 
 
