@@ -200,6 +200,25 @@ def frequency_history(messages: DataFrame, allowed: DataFrame, subscriptions: Da
                           is_due(eff, F.col("report_date")).alias("due"))
 
 
+def reply_to_brief(messages: DataFrame, history: DataFrame, sent_at: time = time(8)) -> DataFrame:
+    """Per message, the brief it answers: the last one sent to its subscription at
+    or before ``received_at``, and the hours between the two.
+
+    ``history`` is that of ``frequency_history``; a brief goes out at ``sent_at`` UTC
+    of each due date.  The due dates of a subscription, at most one per calendar day,
+    become one array.  So a subscription with many replies is an ordinary skewed
+    join, which Spark splits, and not one long sorted group.
+    """
+    at_us = (sent_at.hour * 3600 + sent_at.minute * 60 + sent_at.second) * 1_000_000
+    sent = history.where("due").groupBy("subscription_id").agg(F.collect_set("report_date").alias("sent"))
+    received = F.unix_micros("received_at")
+    last_sending = F.date_from_unix_date(F.floor((received - F.lit(at_us)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    answered = (messages.select("message_id", "subscription_id", "received_at").join(sent, "subscription_id", "left")
+                .withColumn("report_date", F.array_max(F.filter("sent", lambda day: day <= last_sending))))
+    since = received - F.unix_date("report_date").cast("bigint") * F.lit(MICROS_PER_DAY) - F.lit(at_us)
+    return answered.select("message_id", "subscription_id", "report_date", (since / F.lit(3_600_000_000)).alias("hours"))
+
+
 def due_recipients(messages: DataFrame, allowed: DataFrame, subscriptions: DataFrame,
                    report_date: date) -> DataFrame:
     current = apply_commands(messages, allowed, subscriptions)

@@ -395,6 +395,24 @@ def landing_pages(events: DataFrame, as_of: date, windows: dict = WINDOWS) -> Da
             .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users")))
 
 
+def traffic_cube(events: DataFrame) -> DataFrame:
+    """Page views and exact visitors for every choice of country, source label and
+    page title, from all three down to none.
+
+    Views are first counted per visitor, so the eight groupings copy one row per
+    visitor and page instead of one per event.  Visitors are then counted by
+    (group, visitor), which spreads the grand total over all tasks.
+    """
+    split = ["country", "source_label", "page_title"]
+    views = (filter_events(events, PAGE_VIEW)
+             .select(F.col("geo.country").alias("country"), page_title(F.col("event_params")).alias("page_title"), "user_pseudo_id",
+                     source_label(F.col("traffic_source.source"), F.col("traffic_source.medium")).alias("source_label"))
+             .groupBy(*split, "user_pseudo_id").agg(F.count(F.lit(1)).alias("views")))
+    by = [(F.grouping(column) == 0).alias(name) for column, name in zip(split, ("by_country", "by_source", "by_page"))]
+    return (views.cube(*split).agg(*by, F.sum("views").alias("views"), F.count_distinct("user_pseudo_id").alias("users"))
+            .select("by_country", "by_source", "by_page", *split, "views", "users"))
+
+
 def approx_visitors_by_country(events: DataFrame, as_of: date, rsd: float = 0.01,
                                windows: dict = WINDOWS) -> DataFrame:
     """HyperLogLog++ estimate of distinct session-starting users per country

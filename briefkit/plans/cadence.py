@@ -86,6 +86,12 @@ def frequency_history(spark: SparkSession, tables: str, first: date = CALENDAR_F
                                 _t(spark, tables, "subscriptions"), first, last)
 
 
+def reply_to_brief(spark: SparkSession, tables: str, first: date = CALENDAR_FIRST,
+                   last: date = CALENDAR_LAST) -> DataFrame:
+    """The brief that each reader reply answers."""
+    return cd.reply_to_brief(_t(spark, tables, "messages"), frequency_history(spark, tables, first, last))
+
+
 def due_recipients(spark: SparkSession, tables: str, report_date: date = REPORT_DATE) -> DataFrame:
     return cd.due_recipients(_t(spark, tables, "messages"), _t(spark, tables, "allowed_senders"),
                              _t(spark, tables, "subscriptions"), report_date)

@@ -12,7 +12,7 @@ from briefkit import config
 from briefkit.functions.columns import is_not_relevant, lit_instant, strip_ws, utc_date
 from briefkit.operators import articles as ops
 from briefkit.operators import digest as dg
-from briefkit.operators import inference, intake, relevance, stories
+from briefkit.operators import bursts, inference, intake, relevance, stories
 from briefkit.operators import replies as rp
 from briefkit.sources import responses as rs
 from briefkit.sources.tables import read_table
@@ -150,6 +150,11 @@ def term_mentions_daily(spark: SparkSession, tables: str) -> DataFrame:
     return ops.term_mentions_daily(_t(spark, tables, "articles"), _t(spark, tables, "topic_terms"))
 
 
+def term_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods in which the news suddenly takes up a watched topic."""
+    return bursts.term_bursts(_t(spark, tables, "articles"), _t(spark, tables, "topic_terms"))
+
+
 def outlet_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Articles per outlet entry and UTC day, with how many got a reply and
     how many were judged relevant by the reply in force."""

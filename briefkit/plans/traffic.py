@@ -191,3 +191,8 @@ def visitor_retention(spark: SparkSession, tables: str) -> DataFrame:
 def traffic_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Spikes and drops of pages, countries and sources in the whole history."""
     return visits.traffic_anomalies(_events(spark, tables))
+
+
+def traffic_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Page views and visitors with all subtotals, to drill down from a report."""
+    return tr.traffic_cube(_events(spark, tables))

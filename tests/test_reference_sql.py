@@ -4,6 +4,7 @@ import pytest
 
 from briefkit.plans import briefs, cadence, news, reference_sql, traffic
 from briefkit.streaming import articles as article_streams
+from briefkit.streaming import overdue
 from briefkit.streaming import traffic as traffic_streams
 from tests.support import difference, duckdb_rows, spark_rows, tables_dir
 
@@ -15,6 +16,7 @@ JOBS["effective_frequency"] = cadence.effective_frequency_of
 JOBS["stream_traffic_metrics"] = traffic_streams.stream_traffic_metrics
 JOBS["stream_scan_articles"] = article_streams.stream_scan_articles
 JOBS["stream_article_dedup"] = article_streams.stream_article_dedup
+JOBS["stream_overdue_replies"] = overdue.stream_overdue_replies
 
 NAMES = sorted(reference_sql.all_queries())
 
