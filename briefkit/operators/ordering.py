@@ -10,7 +10,7 @@ from briefkit.config import run_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", position_type: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``.
 
     The rows are range-partitioned, sorted and written once with the number of
@@ -31,5 +31,5 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_index") + F.lit(1)).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_index") + F.lit(1)).cast(position_type))
             .drop("_row", "_part", "_index", "_offset"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from briefkit import config
 from briefkit.functions.cadence import calendar
-from briefkit.operators import inference
+from briefkit.operators import attribution, audiences, forecast, inference, paths
 from briefkit.operators import traffic as tr
 from briefkit.operators import visits
 from briefkit.operators.ordering import with_position
@@ -196,3 +196,31 @@ def traffic_anomalies(spark: SparkSession, tables: str) -> DataFrame:
 def traffic_cube(spark: SparkSession, tables: str) -> DataFrame:
     """Page views and visitors with all subtotals, to drill down from a report."""
     return tr.traffic_cube(_events(spark, tables))
+
+
+def source_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits that would be lost without each traffic source, later ones included."""
+    return attribution.source_attribution(visits.web_sessions(_events(spark, tables)))
+
+
+def traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next week's value per page, country and source, beside forecasts of the last four weeks."""
+    return forecast.traffic_forecast(daily_traffic_metrics(spark, tables))
+
+
+def audience_overlap(spark: SparkSession, tables: str, first: date | None = None, last: date | None = None,
+                     min_share: float = 0.001, summaries: str | None = None) -> DataFrame:
+    """Visitors shared by each two main pages from ``first`` to ``last``.
+
+    ``summaries`` names a folder that ``audiences.store_audiences`` keeps up to date; then no
+    event is read.  Without it, the summaries of the whole table are stored for this run.
+    """
+    if summaries is None:
+        summaries = config.run_dir(spark, "audiences")
+        audiences.store_audiences(_events(spark, tables), summaries)
+    return audiences.audience_overlap(spark.read.schema(audiences.SUMMARY).parquet(summaries), first, last, min_share)
+
+
+def page_paths(spark: SparkSession, tables: str, min_share: float = 0.001) -> DataFrame:
+    """Sequences of pages that enough different visitors follow within a day."""
+    return paths.page_paths(_events(spark, tables), min_share)
