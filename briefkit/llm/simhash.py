@@ -27,7 +27,8 @@ from briefkit.llm.common import corpus_table, small_batches, split_words, stored
 from briefkit.operators.components import connected_components
 
 HASH_SEED = 42
-_BLOCK = 1 << 17          # hashes whose bits are unpacked at a time
+_BLOCK = 1 << 15          # hashes whose bits are unpacked at a time
+_SLICE = 1 << 20          # bytes of text handled together
 _ROWS_PER_TASK = 2_000_000  # meeting values handled together
 
 
@@ -65,7 +66,7 @@ def row_key() -> list[Column]:
 def with_fingerprint(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (a signed long) and the row key of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE):
             marks = fingerprints(batch.column("text"), shingle).view(np.int64)
             kept = ["doc_id", "row_key", "row_check"]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(marks)], [*kept, "fingerprint"])
