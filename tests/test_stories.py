@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from briefkit.operators.stories import story_clusters
 from briefkit.plans import news
@@ -61,3 +62,15 @@ def test_copies_and_no_articles(spark):
     found = story_clusters(spark.createDataFrame(rows, COLUMNS)).collect()
     assert len(found) == 500 and {tuple(row[1:]) for row in found} == {(0, 500, 1)}
     assert story_clusters(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_texts_of_few_different_words_are_compared_quickly(spark):
+    """Made-up texts that draw on the same 300 words: nearly all meet at some word, few are alike."""
+    draw = random.Random(8)
+    texts = [draw.sample(range(300), 40) for _ in range(4000)]
+    texts += [text[:36] + [300 + i] for i, text in enumerate(texts[:50])]
+    rows = [(i, None, " ".join(f"w{word}" for word in text), None, None) for i, text in enumerate(texts)]
+    began = time.monotonic()
+    found = {row.article_id: row.story_id for row in story_clusters(spark.createDataFrame(rows, COLUMNS), 0.8).collect()}
+    assert found == {i: i % 4000 for i in (*range(50), *range(4000, 4050))}
+    assert time.monotonic() - began < 45
