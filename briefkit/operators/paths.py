@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briefkit.config import run_dir
+from briefkit.operators.tasks import tasks_for
 from briefkit.operators.traffic import PAGE_VIEW, filter_events, page_title
 
 DAY = ["visitor", "event_date"]
@@ -36,7 +37,8 @@ def page_paths(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     needed = max(2, min_share * views.agg(F.count_distinct("visitor")).first()[0])
 
     pages = views.groupBy("page").agg(F.count_distinct("visitor").alias("visitors")).where(F.col("visitors") >= needed).select("page")
-    views = views.join(pages, "page")
+    # Each page of a visit meets all others of that visit, so a task gets few views.
+    views = views.join(pages, "page").repartition(tasks_for(views, 50_000), *DAY)
     starts = views.groupBy(*DAY, "page").agg(F.min(F.get("times", F.lit(0))).alias("end"))
     tries = starts.select(*DAY, F.array("page").alias("path"), "end").join(views, DAY)
     levels = []
