@@ -2,7 +2,7 @@
 
 import pytest
 
-from briefkit.operators import paths
+from briefkit.operators import paths, traffic
 from briefkit.operators.tasks import tasks_for
 from briefkit.sources.tables import read_table
 from tests.support import tables_dir
@@ -14,7 +14,7 @@ def test_tasks_grow_with_the_rows(spark):
     assert tasks_for(spark.range(1000), 10) == 101
 
 
-@pytest.mark.parametrize("module, job", [(paths, "page_paths")])
+@pytest.mark.parametrize("module, job", [(paths, "page_paths"), (traffic, "distinct_events")])
 def test_job_is_dealt_out_by_rows(spark, monkeypatch, module, job):
     asked = []
 
