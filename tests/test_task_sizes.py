@@ -14,7 +14,7 @@ def test_tasks_grow_with_the_rows(spark):
     assert tasks_for(spark.range(1000), 10) == 101
 
 
-@pytest.mark.parametrize("module, job", [(paths, "page_paths"), (traffic, "distinct_events")])
+@pytest.mark.parametrize("module, job", [(paths, "page_paths"), (traffic, "distinct_events"), (traffic, "traffic_cube")])
 def test_job_is_dealt_out_by_rows(spark, monkeypatch, module, job):
     asked = []
 
