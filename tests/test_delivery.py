@@ -20,6 +20,7 @@ def landed(spark, tmp_path):
     """The test tables with one made-up response that landed an hour before the report."""
     tables = str(tmp_path / "tables")
     shutil.copytree(tables_dir("sf0.001"), tables)
+    os.chmod(tables, 0o755)  # the copy of a read-only folder is read-only too
     article = {"title": "Fresh <news>", "url": "https://{host}/fresh?x=1", "publishedAt": "2024-06-30T11:00:00Z", "description": "About {term}."}
     host = next(row.domain for row in spark.read.parquet(f"{tables}/outlet_domains.parquet").collect() if row.domain == row.domain.strip().lower() and " " not in row.domain)
     term = next(row.term for row in spark.read.parquet(f"{tables}/topic_terms.parquet").collect() if row.term.strip())
