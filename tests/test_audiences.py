@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from briefkit import schemas
 from briefkit.operators import audiences
 from briefkit.plans import traffic as plans
@@ -60,6 +62,26 @@ def test_sampled_pages_stay_within_the_bound(spark, monkeypatch):
     assert got["few", "none"][0] == 20 and got["half", "none"][2] == 0
 
 
+def test_few_visitors_of_a_page_are_brought_together(spark, monkeypatch):
+    monkeypatch.setattr(audiences, "SAMPLE", 100)
+    # 40 dates with 200 other visitors each, of whom every date keeps 101.
+    days = spark.range(8000).selectExpr("date_add(date'2024-05-01', int(id % 40)) event_date", "xxhash64(id) visitor")
+    days = days.groupBy("event_date").agg(F.slice(F.array_sort(F.collect_list("visitor")), 1, 101).alias("visitors"))
+    summaries = days.select(F.explode(F.array(F.lit("a"), F.lit("b"))).alias("page"), F.lit(200).cast("bigint").alias("views"), "visitors", "event_date")
+    smallest, together = audiences._smallest, []
+
+    def counted(visitors, *group):
+        together.extend(row["count"] for row in visitors.groupBy(*group).count().collect())
+        return smallest(visitors, *group)
+
+    monkeypatch.setattr(audiences, "_smallest", counted)
+    row = audiences.audience_overlap(summaries).first()
+    assert len(together) == 2 and all(101 <= number < 150 for number in together)
+    hashes = sorted(row.visitor for row in spark.range(8000).selectExpr("xxhash64(id) visitor").collect())
+    users = round(100 / ((hashes[100] + 2.0**63) / 2.0**64))
+    assert (row.users_a, row.users_b, row.shared) == (users, users, users)
+
+
 def test_whole_table(spark):
     path = tables_dir("sf0.01")
     titles = (plans.flatten_events(spark, path).where("event_name = 'page_view' and page_title is not null and user_pseudo_id is not null")
